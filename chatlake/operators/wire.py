@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from chatlake import schemas
 from chatlake.operators import avro_codec as avro
+from chatlake.session import ship_package
 
 # Reasons a value cannot be decoded, in the order they are checked.
 NULL_VALUE = "null_value"
@@ -203,6 +204,7 @@ def decode_values(
                 arrays.append(pa.array(wjson, pa.string()))
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
 
+    ship_package(frames.sparkSession)
     return frames.mapInArrow(decode, out_schema)
 
 
@@ -301,4 +303,5 @@ def encode_values(
             ]
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
 
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(encode, out_schema)
