@@ -142,3 +142,36 @@ SELECT delivery_id, arg_min(kind, received_at) AS kind, arg_min(channel_id, rece
        min(received_at) AS received_at, arg_min(envelope, received_at) AS envelope, count(*) AS copies
 FROM event_feed GROUP BY delivery_id
 """
+
+FIELD_OR_DEFAULT_SQL = """
+WITH f AS (
+  SELECT delivery_id, received_at, kind, CASE WHEN json_valid(envelope) THEN envelope::JSON END AS j
+  FROM event_feed
+)
+SELECT delivery_id, received_at, kind,
+       CASE WHEN json_type(j, '$.event.broadcaster_user_name') IS NULL THEN ''
+            ELSE json_extract_string(j, '$.event.broadcaster_user_name') END AS broadcaster_user_name,
+       CASE WHEN json_type(j, '$.event.broadcaster_user_name') IS NULL THEN 'absent'
+            WHEN json_type(j, '$.event.broadcaster_user_name') = 'NULL' THEN 'null'
+            ELSE 'value' END AS name_state
+FROM f WHERE coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.event') = 'OBJECT', false)
+"""
+
+FIRST_FRAGMENT_TYPE_SQL = """
+WITH f AS (
+  SELECT delivery_id, received_at, CASE WHEN json_valid(envelope) THEN envelope::JSON END AS j
+  FROM event_feed WHERE kind = 'chat'
+), r AS (
+  SELECT *, coalesce(json_type(j, '$.event.message') = 'NULL', false)
+            OR coalesce(json_type(j, '$.event.message.fragments') = 'NULL', false)
+            OR coalesce(json_type(j, '$.event.message.fragments') = 'ARRAY'
+                        AND json_array_length(j, '$.event.message.fragments') = 0, false) AS rejected
+  FROM f WHERE coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.event') = 'OBJECT', false)
+)
+SELECT delivery_id, received_at,
+       CASE WHEN rejected THEN NULL
+            WHEN json_type(j, '$.event.message.fragments[0].type') IS NULL THEN ''
+            ELSE json_extract_string(j, '$.event.message.fragments[0].type') END AS message_type,
+       rejected
+FROM r
+"""

@@ -74,3 +74,25 @@ def attach_stream_at_time(feed: DataFrame, live_streams: DataFrame, max_rows: in
     return (feed.join(sessions, "channel_id", "left")
             .withColumn("stream_id", F.get(covering, 0)["stream_id"])
             .drop("sessions"))
+
+
+ATTACH_LIVE_STREAM_SQL = """
+WITH live AS (
+  SELECT channel_id, arg_max(stream_id, (started_at, stream_id)) AS stream_id
+  FROM live_streams WHERE ended_at IS NULL GROUP BY channel_id
+)
+SELECT f.delivery_id, f.received_at, f.kind, f.channel_id, l.stream_id
+FROM event_feed f JOIN live l ON f.channel_id = l.channel_id
+"""
+
+ATTACH_STREAM_AT_TIME_SQL = """
+WITH f AS (SELECT *, row_number() OVER () AS rid FROM event_feed),
+m AS (
+  SELECT f.rid, arg_max(s.stream_id, (s.started_at, s.stream_id)) AS stream_id
+  FROM f JOIN live_streams s ON f.channel_id = s.channel_id
+   AND s.started_at <= f.received_at AND (s.ended_at IS NULL OR f.received_at < s.ended_at)
+  GROUP BY f.rid
+)
+SELECT f.delivery_id, f.received_at, f.kind, f.channel_id, m.stream_id
+FROM f LEFT JOIN m ON f.rid = m.rid
+"""

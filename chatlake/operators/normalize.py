@@ -313,3 +313,132 @@ def route_events(feed: DataFrame, target_channels: DataFrame) -> DataFrame:
     return (feed.filter(kind.isin(*KINDS) & F.col("channel_id").isNotNull())
             .join(target_channels.select("channel_id").distinct(), "channel_id", "left_semi")
             .select("delivery_id", "received_at", "kind", "channel_id", topic.alias("topic")))
+
+
+# Reference SQL (DuckDB) for the flatten rules. `json_type` is NULL for an
+# absent path and 'NULL' for a JSON null, the same distinction the rules use.
+_FEED_JSON = """
+WITH f AS (
+  SELECT delivery_id, received_at, kind, channel_id,
+         CASE WHEN json_valid(envelope) THEN envelope::JSON END AS j
+  FROM event_feed
+), g AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.subscription') = 'OBJECT'
+                     AND json_type(j, '$.event') = 'OBJECT', false) AS shaped,
+         json_extract(j, '$.event.badges[*]') AS badge_list
+  FROM f
+)
+"""
+_BADGES_OK = """
+  coalesce(json_type(j, '$.event.badges'), '') <> 'NULL'
+  AND NOT coalesce(list_bool_or(list_transform(badge_list,
+        lambda b: coalesce(json_type(b, '$.set_id'), 'NULL') = 'NULL'
+             OR coalesce(json_type(b, '$.id'), 'NULL') = 'NULL')), false)
+"""
+_BADGES = """
+  CASE WHEN json_type(j, '$.event.badges') IS NULL THEN []
+       ELSE list_transform(badge_list, lambda b: {'set_id': json_extract_string(b, '$.set_id'),
+                                             'id': json_extract_string(b, '$.id'),
+                                             'info': json_extract_string(b, '$.info')}) END
+"""
+
+
+def _blank(path: str) -> str:
+    return f"CASE WHEN json_type(j, '{path}') IS NULL THEN '' ELSE json_extract_string(j, '{path}') END"
+
+
+FLATTEN_CHAT_SQL = _FEED_JSON + f"""
+SELECT delivery_id, received_at,
+  json_extract_string(j, '$.subscription.id') AS subscription_id,
+  json_extract_string(j, '$.subscription.type') AS subscription_type,
+  json_extract_string(j, '$.event.message_id') AS message_id,
+  json_extract_string(j, '$.event.broadcaster_user_id') AS broadcaster_user_id,
+  {_blank('$.event.broadcaster_user_name')} AS broadcaster_user_name,
+  {_blank('$.event.broadcaster_user_login')} AS broadcaster_user_login,
+  {_blank('$.event.chatter_user_id')} AS chatter_user_id,
+  {_blank('$.event.chatter_user_name')} AS chatter_user_name,
+  {_blank('$.event.chatter_user_login')} AS chatter_user_login,
+  {_blank('$.event.message.text')} AS message_text,
+  {_blank('$.event.message.fragments[0].type')} AS message_type,
+  {_BADGES} AS badges,
+  {_blank('$.event.color')} AS color
+FROM g
+WHERE kind = 'chat' AND shaped
+  AND json_type(j, '$.event.message_id') IS NOT NULL
+  AND coalesce(json_type(j, '$.event.message'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.message.fragments'), '') <> 'NULL'
+  AND NOT (coalesce(json_type(j, '$.event.message.fragments'), '') = 'ARRAY'
+           AND json_array_length(j, '$.event.message.fragments') = 0)
+  AND {_BADGES_OK}
+"""
+
+FLATTEN_NOTIFICATION_SQL = _FEED_JSON + f"""
+SELECT delivery_id, received_at,
+  json_extract_string(j, '$.subscription.id') AS subscription_id,
+  json_extract_string(j, '$.subscription.type') AS subscription_type,
+  json_extract_string(j, '$.event.broadcaster_user_id') AS broadcaster_user_id,
+  {_blank('$.event.broadcaster_user_name')} AS broadcaster_user_name,
+  {_blank('$.event.broadcaster_user_login')} AS broadcaster_user_login,
+  {_blank('$.event.chatter_user_id')} AS chatter_user_id,
+  {_blank('$.event.chatter_user_name')} AS chatter_user_name,
+  {_blank('$.event.message_id')} AS message_id,
+  {_blank('$.event.message.text')} AS message_text,
+  json_extract_string(j, '$.event.notice_type') AS notice_type,
+  {_BADGES} AS badges,
+  CASE WHEN json_type(j, '$.event.resub') IS NULL
+         THEN {{'cumulative_months': NULL::INT, 'duration_months': NULL::INT, 'sub_tier': NULL::VARCHAR,
+                'is_prime': NULL::BOOLEAN, 'is_gift': NULL::BOOLEAN}}
+       WHEN json_type(j, '$.event.resub') = 'NULL' THEN NULL
+       ELSE {{'cumulative_months': json_extract(j, '$.event.resub.cumulative_months')::INT,
+              'duration_months': json_extract(j, '$.event.resub.duration_months')::INT,
+              'sub_tier': json_extract_string(j, '$.event.resub.sub_tier'),
+              'is_prime': json_extract(j, '$.event.resub.is_prime')::BOOLEAN,
+              'is_gift': json_extract(j, '$.event.resub.is_gift')::BOOLEAN}} END AS resub
+FROM g
+WHERE kind = 'notification' AND shaped
+  AND coalesce(json_type(j, '$.subscription.id'), 'NULL') <> 'NULL'
+  AND coalesce(json_type(j, '$.subscription.type'), 'NULL') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.broadcaster_user_name'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.broadcaster_user_login'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.chatter_user_id'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.chatter_user_name'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.message_id'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.message'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.message.text'), '') <> 'NULL'
+  AND {_BADGES_OK}
+"""
+
+FLATTEN_CHANNEL_UPDATE_SQL = _FEED_JSON + f"""
+SELECT delivery_id, received_at,
+  json_extract_string(j, '$.subscription.id') AS subscription_id,
+  json_extract_string(j, '$.event.broadcaster_user_id') AS broadcaster_user_id,
+  {_blank('$.event.broadcaster_user_name')} AS broadcaster_user_name,
+  {_blank('$.event.title')} AS title,
+  {_blank('$.event.language')} AS language,
+  {_blank('$.event.category_id')} AS category_id,
+  {_blank('$.event.category_name')} AS category_name,
+  CASE WHEN json_type(j, '$.event.content_classification_labels') IS NULL THEN []::VARCHAR[]
+       ELSE json_extract_string(j, '$.event.content_classification_labels[*]') END
+    AS content_classification_labels
+FROM g
+WHERE kind = 'update' AND shaped
+  AND coalesce(json_type(j, '$.subscription.id'), 'NULL') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.broadcaster_user_id'), 'NULL') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.broadcaster_user_name'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.title'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.language'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.category_id'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.category_name'), '') <> 'NULL'
+  AND coalesce(json_type(j, '$.event.content_classification_labels'), '') <> 'NULL'
+  AND NOT coalesce(list_bool_or(list_transform(json_extract(j, '$.event.content_classification_labels[*]'),
+        lambda x: json_type(x) <> 'VARCHAR')), false)
+"""
+
+ROUTE_EVENTS_SQL = """
+SELECT delivery_id, received_at, kind, channel_id,
+       CASE kind WHEN 'chat' THEN 'chat-messages' WHEN 'notification' THEN 'chat-notifications'
+                 ELSE 'channel-updates' END AS topic
+FROM event_feed
+WHERE kind IN ('chat', 'notification', 'update')
+  AND channel_id IN (SELECT channel_id FROM channels)
+"""
