@@ -4,6 +4,7 @@ tables and returns its result as a DataFrame."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chatlake import schemas
@@ -119,10 +120,17 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     (both new locations under the shared folder); the result is the archive
     read back."""
     d = _data(spark, data_dir)
-    out = publish.publish_events(d.event_feed, d.live_streams, SchemaRegistry.from_table(d.schema_subjects))
-    sink = new_location(spark, "topics")
-    publish.write_topic_records(out.records, sink)
-    out.rejects.write.mode("append").parquet(new_location(spark, "publish-rejects"))
+    outcome = publish.publish_outcome(d.event_feed, d.live_streams, SchemaRegistry.from_table(d.schema_subjects))
+    outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sink = new_location(spark, "topics")
+        publish.write_topic_records(
+            outcome.filter(F.col("reason").isNull()).select("topic", "key", "value", "partition"), sink)
+        (outcome.filter(F.col("reason").isNotNull())
+         .select("delivery_id", "received_at", "kind", "channel_id", "reason", "envelope")
+         .write.mode("append").parquet(new_location(spark, "publish-rejects")))
+    finally:
+        outcome.unpersist()
     return publish.read_topic_records(spark, sink)
 
 

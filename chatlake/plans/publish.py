@@ -59,14 +59,17 @@ def publish_frame(feed: DataFrame, live_streams: DataFrame, registry: SchemaRegi
     routed = feed.filter(kind.isin(*N.KINDS))
     joined = N.with_envelope(attach_live_stream(routed, live_streams))
     staged = joined.select(
-        "delivery_id", "received_at", "kind", "channel_id", "envelope",
+        "delivery_id", "received_at", "kind", "channel_id", "envelope", "_v", "stream_id",
         N.reject_reason_by_kind(v).alias("reason"),
         no_broadcaster.alias("_dropped"),
+    ).select(
+        "delivery_id", "received_at", "kind", "channel_id", "envelope", "reason", "_dropped",
         topic.alias("topic"), schema_id.alias("schema_id"),
         F.encode(key, "UTF-8").alias("key"),
-        F.when(kind == N.CHAT, chat).alias("chat"),
-        F.when(kind == N.NOTIFICATION, note).alias("notification"),
-        F.when(kind == N.UPDATE, upd).alias("update"),
+        # Only accepted events carry a record to encode.
+        F.when(F.col("reason").isNull() & (kind == N.CHAT), chat).alias("chat"),
+        F.when(F.col("reason").isNull() & (kind == N.NOTIFICATION), note).alias("notification"),
+        F.when(F.col("reason").isNull() & (kind == N.UPDATE), upd).alias("update"),
     )
     return (staged.filter(F.col("reason").isNotNull() | ~F.col("_dropped"))
             .withColumn("partition", key_partition(F.col("key"), partitions)))
@@ -78,20 +81,25 @@ def publish_events(feed: DataFrame, live_streams: DataFrame, registry: SchemaReg
     plus the rejected events with a reason. Not routed, not live, and
     notifications without a broadcaster are dropped without a trace. No
     deduplication: an event landed twice is published twice."""
+    outcome = publish_outcome(feed, live_streams, registry, partitions)
+    records = outcome.filter(F.col("reason").isNull()).select("topic", "key", "value", "partition")
+    rejects = (outcome.filter(F.col("reason").isNotNull())
+               .select("delivery_id", "received_at", "kind", "channel_id", "reason", "envelope"))
+    return Published(records, rejects)
+
+
+def publish_outcome(feed: DataFrame, live_streams: DataFrame, registry: SchemaRegistry,
+                    partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Every routed, joined event with its encoded record or its reject
+    reason, from one encoding pass. Callers writing both records and rejects
+    persist this once and split it."""
     staged = publish_frame(feed, live_streams, registry, partitions)
-    accepted = staged.filter(F.col("reason").isNull())
     encoded = encode_values(
-        accepted, registry,
+        staged, registry,
         {schemas.CHAT_TOPIC: "chat", schemas.NOTIFICATION_TOPIC: "notification", schemas.UPDATE_TOPIC: "update"},
-        keep=("delivery_id", "received_at", "kind", "channel_id", "envelope", "topic", "key", "partition"))
-    records = encoded.filter(F.col("encode_error").isNull()).select("topic", "key", "value", "partition")
-    bad_encode = (encoded.filter(F.col("encode_error").isNotNull())
-                  .select("delivery_id", "received_at", "kind", "channel_id",
-                          F.col("encode_error").alias("reason"), "envelope"))
-    rejects = (staged.filter(F.col("reason").isNotNull())
-               .select("delivery_id", "received_at", "kind", "channel_id", "reason", "envelope")
-               .unionByName(bad_encode))
-    return Published(records, rejects)
+        keep=("delivery_id", "received_at", "kind", "channel_id", "envelope", "topic", "key", "partition",
+              "reason"))
+    return encoded.withColumn("reason", F.coalesce(F.col("reason"), F.col("encode_error"))).drop("encode_error")
 
 
 def write_topic_records(records: DataFrame, sink: str, fmt: str = "archive",

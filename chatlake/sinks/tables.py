@@ -29,6 +29,9 @@ PARQUET_OPTIONS = {
 # Target data file size of the batch table and of the dedup stream table.
 BATCH_TARGET_FILE_BYTES = 512 * 1024 * 1024
 STREAM_TARGET_FILE_BYTES = 32 * 1024 * 1024
+# Smallest shuffle partition adaptive execution coalesces to before a
+# clustered write; it bounds write parallelism from below, not file count.
+WRITE_MIN_PARTITION_BYTES = 64 * 1024
 
 
 class KeySplit(NamedTuple):
@@ -102,13 +105,16 @@ def clustered_append(df: DataFrame, location: str, partition_by: list[str],
     """Append with rows clustered by partition value first, so each
     partition is written by as few tasks (files) as possible.
 
-    The rebalance hint shuffles on the partition columns and lets adaptive
-    execution coalesce small partitions and split a skewed one into pieces
-    of about `target_file_bytes`, so a hot partition value is written by
-    several tasks instead of one.
+    The rebalance hint shuffles on the partition columns, so every
+    partition value lands in one task (one file), and lets adaptive
+    execution split a skewed value into pieces of about `target_file_bytes`,
+    so a hot partition is written by several tasks instead of one. The
+    minimum coalesced size is kept small so that many small partition
+    values are still written by many tasks in parallel.
     """
     spark = df.sparkSession
-    with _session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_file_bytes)):
+    with _session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_file_bytes)), \
+            _session_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", str(WRITE_MIN_PARTITION_BYTES)):
         append(df.hint("rebalance", *partition_by), location, partition_by)
 
 

@@ -121,7 +121,8 @@ def ingest_chat_dedup(topic_stream: DataFrame, registry: wire.SchemaRegistry, ta
         *schemas.CHAT_FIELDS, F.col("timestamp").alias("source_timestamp"),
         processing_time().alias("processing_time"),
         F.col("w.start").cast("timestamp_ntz").alias("window_start"))
-    main = file_sink(good, table, f"{checkpoint}/table", trigger, schemas.CHAT_STREAM_PARTITIONS,
+    main = file_sink(good.repartition(*schemas.CHAT_STREAM_PARTITIONS), table, f"{checkpoint}/table", trigger,
+                     schemas.CHAT_STREAM_PARTITIONS,
                      {**PARQUET_OPTIONS, "maxRecordsPerFile": str(STREAM_ROWS_PER_FILE)})
     side = file_sink(_rejects(frames), rejects, f"{checkpoint}/rejects", trigger)
     return [main, side]
