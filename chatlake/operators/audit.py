@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from chatlake.functions.keys import TOPIC_PARTITIONS, key_partition, partition_key
 from chatlake.functions.times import minute_start, parse_event_time
+from chatlake.operators.quantiles import exact_percentiles
 
 
 def topic_census(topic_log: DataFrame, start=None, end=None) -> DataFrame:
@@ -90,23 +91,33 @@ def publish_lags(frames: DataFrame) -> DataFrame:
     """Decoded records of all topics whose time text parses, with the lag in
     milliseconds from the publisher's stamp to the broker's append."""
     ts = parse_event_time(record_timestamp(frames))
-    lag = (F.unix_micros("timestamp") - F.unix_micros("_ts")) / F.lit(1000.0)
+    lag_us = F.unix_micros("timestamp") - F.unix_micros("_ts")
     return (frames.filter(F.col("decode_error").isNull())
             .withColumn("_ts", ts).filter(F.col("_ts").isNotNull())
-            .select("topic", "partition", "timestamp", lag.cast("double").alias("lag_ms")))
+            .select("topic", "partition", "timestamp", lag_us.alias("lag_us"),
+                    (lag_us / F.lit(1000.0)).cast("double").alias("lag_ms")))
 
 
 def publish_lag_by_topic(lags: DataFrame, late_ms: float = 60_000.0) -> DataFrame:
     """Per (topic, UTC day of the append): records, exact median and 99th
     percentile (linear interpolation), maximum and records later than
-    `late_ms`."""
-    return lags.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
+    `late_ms`.
+
+    The percentiles come from a distributed exact selection over the
+    microsecond lags, so a busy topic-day is never gathered in one task.
+    """
+    by_day = lags.withColumn("day", F.to_date("timestamp"))
+    simple = by_day.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("records"),
-        F.percentile("lag_ms", 0.5).alias("p50_ms"),
-        F.percentile("lag_ms", 0.99).alias("p99_ms"),
         F.max("lag_ms").alias("max_ms"),
         F.count_if(F.col("lag_ms") > F.lit(late_ms)).alias("late_records"),
     )
+    exact = exact_percentiles(by_day, ["topic", "day"], "lag_us", {"p50_us": 0.5, "p99_us": 0.99})
+    return (simple.join(exact, ["topic", "day"])
+            .select("topic", "day", "records",
+                    (F.col("p50_us") / F.lit(1000.0)).alias("p50_ms"),
+                    (F.col("p99_us") / F.lit(1000.0)).alias("p99_ms"),
+                    "max_ms", "late_records"))
 
 
 # Accuracy of the approximate percentiles: rank error at most 1/ACCURACY.

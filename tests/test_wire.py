@@ -72,3 +72,38 @@ def test_time_text_rules(spark):
 def test_schema_registry_latest():
     reg = wire.SchemaRegistry(((1, "chat-messages-value", 1, "{}"), (4, "chat-messages-value", 2, "{}")))
     assert reg.latest(schemas.subject_of(schemas.CHAT_TOPIC)) == 4
+
+
+def test_exact_percentiles_match_spark_percentile(spark):
+    from chatlake.operators.quantiles import exact_percentiles
+    import random
+    rnd = random.Random(7)
+    rows = [("a", rnd.randint(-5_000_000, 90_000_000_000)) for _ in range(3000)]
+    rows += [("b", v) for v in [5, 5, 5, -3, 10**12, 7]] + [("c", 42)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: (r.n, r.p50, r.p99) for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p99": 0.99},
+                                                               buckets=16).collect()}
+    want = {r.g: (r.n, r.p50, r.p99) for r in df.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("v", 0.5).alias("p50"),
+        F.percentile("v", 0.99).alias("p99")).collect()}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert got[g][0] == want[g][0]
+        assert abs(got[g][1] - want[g][1]) <= 1e-6 * max(1, abs(want[g][1]))
+        assert abs(got[g][2] - want[g][2]) <= 1e-6 * max(1, abs(want[g][2]))
+
+
+def test_publish_lag_percentiles_are_exact(spark, sf001):
+    from chatlake.plans import topic_jobs
+    from chatlake.operators import audit
+    got = {(r.topic, r.day): (r.records, r.p50_ms, r.p99_ms) for r in topic_jobs.publish_lag_by_topic(spark, sf001).collect()}
+    lags = topic_jobs._lags(spark, sf001)
+    want = {(r.topic, r.day): (r.records, r.p50, r.p99) for r in lags.groupBy(
+        "topic", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.percentile("lag_ms", 0.5).alias("p50"),
+        F.percentile("lag_ms", 0.99).alias("p99")).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0]
+        assert abs(got[k][1] - want[k][1]) < 1e-6 and abs(got[k][2] - want[k][2]) < 1e-6
+    del audit
