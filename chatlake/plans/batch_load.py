@@ -95,6 +95,8 @@ def load_chat_batch(
         rows = split.rows.drop("_offset").observe(written, F.count(F.lit(1)).alias("n"))
         tables.clustered_append(rows, table, schemas.CHAT_TABLE_PARTITIONS)
         result.appended = written.get["n"]
+        if table_name:
+            spark.catalog.recoverPartitions(table_name)
         bad = Observation("quarantined")
         wire.quarantine(frames).observe(bad, F.count(F.lit(1)).alias("n")) \
             .write.mode("append").parquet(f"{rejects}/undecodable")

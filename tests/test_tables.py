@@ -118,3 +118,18 @@ def test_compaction_keeps_rows_in_fewer_files(spark, sf001):
     assert report.filter("files_before > 1").count() > 0
     assert rows_of(read_landed(spark, dst)) == rows_of(d.landed_chat)
     assert rows_of(read_landed(spark, src)) == rows_of(d.landed_chat)
+
+
+def test_catalog_table_created_once_and_sees_loads(spark, sf001):
+    d = DataFolder(spark, sf001)
+    reg = wire.SchemaRegistry.from_table(d.schema_subjects)
+    table = new_location(spark, "t-catalog")
+    name = "chat_raw.chat_messages_test"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    result = batch_load.load_chat_batch(spark, d.topic_log, reg, table, new_location(spark, "t-rej"), table_name=name)
+    tables.ensure_table(spark, name, schemas.CHAT_TABLE, schemas.CHAT_TABLE_PARTITIONS, table)
+    assert spark.table(name).count() == result.appended
+    import pytest
+    with pytest.raises(ValueError):
+        tables.ensure_table(spark, name, schemas.CHAT_STREAM_TABLE, schemas.CHAT_STREAM_PARTITIONS, table)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
