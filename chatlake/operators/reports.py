@@ -146,3 +146,49 @@ SELECT s.stream_id, s.channel_id, s.started_at,
        coalesce(c.messages, 0) AS messages, coalesce(c.chatters, 0) AS chatters
 FROM live_streams s LEFT JOIN c ON s.stream_id = c.stream_id
 """
+
+
+def returning_chatters(live_streams: DataFrame, chat: DataFrame) -> DataFrame:
+    """Per stream that has a next stream on its channel: its distinct
+    chatters, how many of them chat again in the channel's next stream
+    (next by start time, then stream id), and that share.
+
+    The next stream comes from a window over each channel's sessions (a
+    channel has few); returning chatters come from a join of per-stream
+    audiences on (next stream, chatter), so no chatter pairs are formed.
+    """
+    order = Window.partitionBy("channel_id").orderBy("started_at", "stream_id")
+    sessions = (live_streams.select("channel_id", "stream_id", F.lead("stream_id").over(order).alias("next_stream_id"))
+                .filter(F.col("next_stream_id").isNotNull()))
+    audience = (chat.filter(F.col("chatter_user_id").isNotNull())
+                .select("stream_id", "chatter_user_id").distinct())
+    here = sessions.join(audience, "stream_id", "left")
+    later = audience.select(F.col("stream_id").alias("next_stream_id"),
+                            F.col("chatter_user_id").alias("_back"))
+    joined = here.join(later, (here.next_stream_id == later.next_stream_id)
+                       & (here.chatter_user_id == later._back), "left").drop(later.next_stream_id)
+    return (joined.groupBy("channel_id", "stream_id", "next_stream_id")
+            .agg(F.countDistinct("chatter_user_id").alias("chatters"),
+                 F.countDistinct("_back").alias("returning"))
+            .withColumn("return_rate", F.when(F.col("chatters") > 0,
+                                              (F.col("returning") / F.col("chatters")).cast("double"))))
+
+
+RETURNING_CHATTERS_SQL = """
+WITH s AS (
+  SELECT channel_id, stream_id,
+         lead(stream_id) OVER (PARTITION BY channel_id ORDER BY started_at, stream_id) AS next_stream_id
+  FROM live_streams
+), a AS (
+  SELECT DISTINCT stream_id, chatter_user_id FROM landed_chat WHERE chatter_user_id IS NOT NULL
+)
+SELECT s.channel_id, s.stream_id, s.next_stream_id,
+       count(DISTINCT a.chatter_user_id) AS chatters,
+       count(DISTINCT b.chatter_user_id) AS returning,
+       CASE WHEN count(DISTINCT a.chatter_user_id) > 0
+            THEN count(DISTINCT b.chatter_user_id) / count(DISTINCT a.chatter_user_id) END AS return_rate
+FROM s LEFT JOIN a ON a.stream_id = s.stream_id
+       LEFT JOIN a b ON b.stream_id = s.next_stream_id AND b.chatter_user_id = a.chatter_user_id
+WHERE s.next_stream_id IS NOT NULL
+GROUP BY s.channel_id, s.stream_id, s.next_stream_id
+"""

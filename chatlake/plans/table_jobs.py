@@ -171,3 +171,9 @@ def audience_overlap(spark: SparkSession, data_dir: str, min_shared: int = 2) ->
 def audience_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broadcasters grouped into communities linked by shared audiences."""
     return audience.audience_communities(_inputs(spark, data_dir)[0].landed_chat)
+
+
+def returning_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stream, the share of its chatters who return in the channel's next stream."""
+    d, _ = _inputs(spark, data_dir)
+    return reports.returning_chatters(d.live_streams, d.landed_chat)

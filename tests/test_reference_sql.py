@@ -31,6 +31,7 @@ CASES = {
     "top_chatters_per_broadcaster": (table_jobs.top_chatters_per_broadcaster, reports.TOP_CHATTERS_SQL),
     "stream_session_stats": (table_jobs.stream_session_stats, reports.STREAM_SESSION_STATS_SQL),
     "audience_overlap": (table_jobs.audience_overlap, audience.AUDIENCE_OVERLAP_SQL),
+    "returning_chatters": (table_jobs.returning_chatters, reports.RETURNING_CHATTERS_SQL),
 }
 
 
