@@ -18,6 +18,12 @@ def build_session(app: str = "chatlake", master: str | None = None, **conf: str)
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.ui.enabled": "false",
+        # Stream state (window dedup, running counts) lives in RocksDB, so it
+        # spills to local disk instead of the executor heap, and only changes
+        # are uploaded at each checkpoint.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     settings.update(conf)
     for k, v in settings.items():
