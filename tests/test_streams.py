@@ -87,3 +87,32 @@ def test_census_stream_equals_batch(spark, sf001):
     got = read_latest(spark, f"{root}/changes", schema, ["topic", "partition"])
     cols = schema.fieldNames()
     assert _counter(got, cols) == _counter(topic_census(d.topic_log), cols)
+
+
+def test_window_dedup_boundaries_and_state_eviction(spark, tmp_path):
+    """Five micro-batches of record@second on the window clock."""
+    import datetime as dt
+    from chatlake.streaming.runner import file_sink
+    base = dt.datetime(2026, 4, 20, 12, 0, 0)
+    batches = [[("a", 1), ("a", 20), ("b", 59)], [("a", 40), ("b", 61)], [("c", 130)], [("d", 131)],
+               [("late", 2)]]
+    src = tmp_path / "src"
+    for i, batch in enumerate(batches):
+        rows = [tuple([None, None, None, m] + [None] * 8 + ["", [], base + dt.timedelta(seconds=s)])
+                for m, s in batch]
+        ordered = ["stream_id", "subscription_id", "subscription_type", "message_id", "broadcaster_user_id",
+                   "broadcaster_user_name", "broadcaster_user_login", "chatter_user_id", "chatter_user_name",
+                   "chatter_user_login", "message_text", "message_type", "timestamp", "badges", "proctime"]
+        spark.createDataFrame(rows, ", ".join(
+            f"{c} {'array<struct<set_id:string,id:string,info:string>>' if c == 'badges' else 'timestamp' if c == 'proctime' else 'string'}"
+            for c in ordered)).coalesce(1).write.parquet(str(src / f"b{i}"))
+    stream = (spark.readStream.schema(spark.read.parquet(str(src / "b0")).schema)
+              .option("maxFilesPerTrigger", 1).parquet(str(src / "*")))
+    out = jobs.dedup_in_window(stream).select("message_id", F.col("w.start").alias("ws"))
+    q = file_sink(out, str(tmp_path / "out"), str(tmp_path / "ck"), AVAILABLE_NOW)
+    run_to_end(q)
+    got = sorted((r.message_id, int((r.ws - base).total_seconds() // 60))
+                 for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == [("a", 0), ("b", 0), ("b", 1), ("c", 2), ("d", 2)]
+    state = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["numInputRows"] > 0]
+    assert state[:3] == [2, 3, 4] and state[-1] <= 2
