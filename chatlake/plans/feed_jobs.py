@@ -52,24 +52,34 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.late_arrivals(_data(spark, data_dir).event_feed)
 
 
+def _keep_rejects(spark: SparkSession, out: normalize.Flattened, label: str) -> DataFrame:
+    """Write the rejected events (reason and raw envelope) to their own
+    table under the shared folder; return the accepted records."""
+    out.rejects.write.mode("append").parquet(new_location(spark, label))
+    return out.rows
+
+
 def flatten_chat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw chat events as chat records (accepted rows)."""
-    return normalize.flatten_chat(_data(spark, data_dir).event_feed).rows
+    """Raw chat events as chat records; rejected events kept with a reason."""
+    return _keep_rejects(spark, normalize.flatten_chat(_data(spark, data_dir).event_feed), "chat-rejects")
 
 
 def flatten_chat_null_as_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw chat events as chat records, explicit nulls read as absent."""
-    return normalize.flatten_chat(_data(spark, data_dir).event_feed, null_as_absent=True).rows
+    out = normalize.flatten_chat(_data(spark, data_dir).event_feed, null_as_absent=True)
+    return _keep_rejects(spark, out, "chat-rejects")
 
 
 def flatten_notification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw notifications as notification records (accepted rows)."""
-    return normalize.flatten_notification(_data(spark, data_dir).event_feed).rows
+    """Raw notifications as notification records; rejects kept with a reason."""
+    out = normalize.flatten_notification(_data(spark, data_dir).event_feed)
+    return _keep_rejects(spark, out, "notification-rejects")
 
 
 def flatten_channel_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw channel updates as update records (accepted rows)."""
-    return normalize.flatten_channel_update(_data(spark, data_dir).event_feed).rows
+    """Raw channel updates as update records; rejects kept with a reason."""
+    out = normalize.flatten_channel_update(_data(spark, data_dir).event_feed)
+    return _keep_rejects(spark, out, "update-rejects")
 
 
 def nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +88,11 @@ def nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per routed event: accepted, or the first failed check."""
-    return normalize.conform_records(_data(spark, data_dir).event_feed)
+    """Per routed event: accepted, or the first failed check. The rejected
+    events go to a rejects table with their reason and raw envelope."""
+    feed = _data(spark, data_dir).event_feed
+    normalize.conform_rejects(feed).write.mode("append").parquet(new_location(spark, "conform-rejects"))
+    return normalize.conform_records(feed)
 
 
 def require_broadcaster(spark: SparkSession, data_dir: str) -> DataFrame:

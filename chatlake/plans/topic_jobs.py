@@ -11,7 +11,7 @@ from chatlake.functions.times import event_date as event_date_of
 from chatlake.functions.times import parse_event_time as parse_time
 from chatlake.functions.times import processing_time as now_ntz
 from chatlake.operators import audit, history, wire
-from chatlake.session import pin_utc
+from chatlake.session import new_location, pin_utc
 from chatlake.sources.tables import DataFolder
 from chatlake.sources.topics import read_topic_bounded
 
@@ -36,9 +36,14 @@ def decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_undecodable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic values of all topics that do not decode, with bytes and reason."""
+    """Topic values of all topics that do not decode, with bytes and reason,
+    written to their own quarantine table (read back here); the decodable
+    rows are what the decode jobs carry on with."""
     d, reg = _inputs(spark, data_dir)
-    return wire.quarantine(wire.all_frames(d.topic_log, reg))
+    table = new_location(spark, "quarantine")
+    wire.quarantine(wire.all_frames(d.topic_log, reg)).write.mode("append").parquet(table)
+    return spark.read.schema(
+        "topic string, partition int, offset bigint, key binary, value binary, reason string").parquet(table)
 
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
