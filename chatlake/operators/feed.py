@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from chatlake.functions.json_fields import field_state, is_json_null, is_object, member, field_or_default
 from chatlake.functions.times import receipt_timestamp
+from chatlake.operators.lookup import broadcast_if_small
 from chatlake.operators.normalize import CHAT, with_envelope
 
 
@@ -105,7 +106,7 @@ def late_arrivals(feed: DataFrame, lateness_s: float = 300.0, slice_rows: int =
     prev_max = F.greatest(F.max("received_at").over(before), F.col("_seed"))
     shortfall = (F.unix_micros(F.col("_prev_max")) - F.unix_micros(F.col("received_at"))) / F.lit(1e6)
     late = F.col("_prev_max").isNotNull() & (shortfall > F.lit(lateness_s))
-    marked = (rows.join(F.broadcast(seeds), ["_file", "_slice"], "left")
+    marked = (rows.join(broadcast_if_small(seeds), ["_file", "_slice"], "left")
               .withColumn("_prev_max", prev_max)
               .withColumn("_late", late)
               .withColumn("_delay", F.when(late, shortfall)))
