@@ -16,7 +16,8 @@ from chatlake.sources.topics import stream_topic
 from chatlake.streaming import jobs
 from chatlake.streaming.runner import AVAILABLE_NOW, changelog_sink, file_sink, read_latest, run_to_end
 
-# Commit intervals of the continuous ingest jobs.
+# Commit intervals for continuous use: pass as `trigger` to run the ingest
+# jobs live instead of to the end of the present input.
 INGEST_TRIGGER = {"processingTime": "5 minutes"}
 DEDUP_TRIGGER = {"processingTime": "1 minute"}
 

@@ -129,16 +129,3 @@ CHAT_TABLE_KEY = ["broadcaster_user_id", "message_id"]
 CHAT_STREAM_PARTITIONS = ["broadcaster_user_id", "stream_id"]
 CHAT_STREAM_KEY = ["broadcaster_user_id", "stream_id", "message_id"]
 UPDATE_TABLE_PARTITIONS = ["broadcaster_user_id"]
-
-# Rejected rows of any job: where they came from, why, and the raw payload.
-REJECTS = T.StructType([
-    T.StructField("source", S),
-    T.StructField("reason", S),
-    T.StructField("topic", S),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("delivery_id", S),
-    T.StructField("key", T.BinaryType()),
-    T.StructField("value", T.BinaryType()),
-    T.StructField("envelope", S),
-])

@@ -7,8 +7,6 @@ the classpath) and a topic archive, i.e. Parquet files with those columns.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chatlake import schemas
@@ -121,11 +119,3 @@ def stream_topic_tail(
     joined = stream.join(F.broadcast(ends), "partition", "left")
     return (joined.filter(F.col("end_offset").isNull() | (F.col("offset") > F.col("end_offset")))
             .select(*schemas.TOPIC_ARCHIVE.fieldNames()))
-
-
-def describe_offsets(rows: list) -> str:
-    """Kafka `startingOffsets` JSON for explicit per-partition positions."""
-    out: dict = {}
-    for topic, partition, offset in rows:
-        out.setdefault(topic, {})[str(partition)] = offset
-    return json.dumps(out)

@@ -84,11 +84,6 @@ def with_processing_clock(df: DataFrame, replay_column: str | None = None) -> Da
     return df.withColumn("proctime", clock.cast("timestamp"))
 
 
-def window_start(ts: Column, size: str = "1 minute") -> Column:
-    """Start of the tumbling [start, end) window holding `ts`."""
-    return F.window(ts, size).start
-
-
 def dedup_in_window(decoded: DataFrame, window: str = "1 minute", delay: str = "5 seconds") -> DataFrame:
     """One row per distinct chat record per tumbling processing-time window,
     emitted when first seen.

@@ -68,6 +68,7 @@ def test_components_are_the_fixed_point(spark, sf001):
 
 
 def test_category_time_sums_to_stream_length(spark):
+    # Streams and channel versions made up for the test.
     t = dt.datetime(2026, 4, 20, 10, 0, 0)
     streams = spark.createDataFrame([
         ("s1", "c1", t, t + dt.timedelta(hours=3), "A"),
