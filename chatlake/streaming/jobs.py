@@ -165,8 +165,14 @@ def stream_minute_counts(decoded: DataFrame, delay: str = "2 hours") -> DataFram
 
 def census_stream(topic_stream: DataFrame) -> DataFrame:
     """Running census per (topic, partition); every measure merges across
-    micro-batches, so the final state equals the batch census."""
-    return topic_stream.groupBy("topic", "partition").agg(*census_measures())
+    micro-batches, so the final state equals the batch census. Each
+    micro-batch's own record and tombstone counts are also reported as
+    observed metrics (`census_batch` in the query progress), replacing a
+    polling message counter without another scan."""
+    observed = topic_stream.observe(
+        "census_batch", F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("value").isNull()).alias("tombstones"))
+    return observed.groupBy("topic", "partition").agg(*census_measures())
 
 
 def watermarked_event_times(decoded: DataFrame, delay: str = "5 seconds") -> DataFrame:

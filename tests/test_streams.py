@@ -87,6 +87,9 @@ def test_census_stream_equals_batch(spark, sf001):
     got = read_latest(spark, f"{root}/changes", schema, ["topic", "partition"])
     cols = schema.fieldNames()
     assert _counter(got, cols) == _counter(topic_census(d.topic_log), cols)
+    per_batch = [p["observedMetrics"]["census_batch"]["records"] for p in q.recentProgress
+                 if p.get("observedMetrics")]
+    assert sum(per_batch) == d.topic_log.count()
 
 
 def test_window_dedup_boundaries_and_state_eviction(spark, tmp_path):
