@@ -192,3 +192,44 @@ FROM s LEFT JOIN a ON a.stream_id = s.stream_id
 WHERE s.next_stream_id IS NOT NULL
 GROUP BY s.channel_id, s.stream_id, s.next_stream_id
 """
+
+
+def new_chatters_per_day(chat: DataFrame) -> DataFrame:
+    """Per (broadcaster, day): distinct chatters seen that day, how many of
+    them chat in the channel for the first time (no earlier day), and the
+    running total of distinct chatters up to that day.
+
+    First days come from one aggregation per (broadcaster, chatter); the
+    running total is a window over each broadcaster's days, a few hundred
+    rows at most. Rows without a day or a chatter are left out.
+    """
+    rows = chat.filter(F.col("broadcaster_user_id").isNotNull() & F.col("chatter_user_id").isNotNull()
+                       & F.col("event_date").isNotNull())
+    first = (rows.groupBy("broadcaster_user_id", "chatter_user_id")
+             .agg(F.min("event_date").alias("event_date"))
+             .groupBy("broadcaster_user_id", "event_date").agg(F.count(F.lit(1)).alias("new_chatters")))
+    daily = rows.groupBy("broadcaster_user_id", "event_date").agg(
+        F.countDistinct("chatter_user_id").alias("chatters"))
+    running = Window.partitionBy("broadcaster_user_id").orderBy("event_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (daily.join(first, ["broadcaster_user_id", "event_date"], "left")
+            .withColumn("new_chatters", F.coalesce("new_chatters", F.lit(0)).cast("bigint"))
+            .withColumn("total_chatters", F.sum("new_chatters").over(running).cast("bigint")))
+
+
+NEW_CHATTERS_PER_DAY_SQL = """
+WITH r AS (
+  SELECT * FROM landed_chat
+  WHERE broadcaster_user_id IS NOT NULL AND chatter_user_id IS NOT NULL AND event_date IS NOT NULL
+), f AS (
+  SELECT broadcaster_user_id, event_date, count(*) AS new_chatters
+  FROM (SELECT broadcaster_user_id, chatter_user_id, min(event_date) AS event_date FROM r GROUP BY 1, 2)
+  GROUP BY 1, 2
+), d AS (
+  SELECT broadcaster_user_id, event_date, count(DISTINCT chatter_user_id) AS chatters FROM r GROUP BY 1, 2
+)
+SELECT d.broadcaster_user_id, d.event_date, d.chatters, coalesce(f.new_chatters, 0) AS new_chatters,
+       sum(coalesce(f.new_chatters, 0)) OVER (PARTITION BY d.broadcaster_user_id ORDER BY d.event_date)::BIGINT
+         AS total_chatters
+FROM d LEFT JOIN f USING (broadcaster_user_id, event_date)
+"""

@@ -177,3 +177,8 @@ def returning_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream, the share of its chatters who return in the channel's next stream."""
     d, _ = _inputs(spark, data_dir)
     return reports.returning_chatters(d.live_streams, d.landed_chat)
+
+
+def new_chatters_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broadcaster and day: chatters, first-time chatters and running total."""
+    return reports.new_chatters_per_day(_inputs(spark, data_dir)[0].landed_chat)

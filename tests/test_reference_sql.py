@@ -32,6 +32,7 @@ CASES = {
     "stream_session_stats": (table_jobs.stream_session_stats, reports.STREAM_SESSION_STATS_SQL),
     "audience_overlap": (table_jobs.audience_overlap, audience.AUDIENCE_OVERLAP_SQL),
     "returning_chatters": (table_jobs.returning_chatters, reports.RETURNING_CHATTERS_SQL),
+    "new_chatters_per_day": (table_jobs.new_chatters_per_day, reports.NEW_CHATTERS_PER_DAY_SQL),
 }
 
 
