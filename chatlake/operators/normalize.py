@@ -51,10 +51,13 @@ def empty_resub() -> Column:
 
 
 class Flattened(NamedTuple):
-    """Accepted records and rejected events (with reason and raw envelope)."""
+    """Accepted records and rejected events (with reason and raw envelope),
+    both projected from `staged`, which a caller writing both can persist so
+    the envelopes are parsed once."""
 
     rows: DataFrame
     rejects: DataFrame
+    staged: DataFrame
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -216,7 +219,7 @@ def _flatten(feed: DataFrame, kind: str, reason: Column, columns: dict[str, Colu
     rejects = staged.filter(F.col("reject_reason").isNotNull()).select(
         "delivery_id", "received_at", "kind", "channel_id",
         F.col("reject_reason").alias("reason"), "envelope")
-    return Flattened(rows, rejects)
+    return Flattened(rows, rejects, staged)
 
 
 def flatten_chat(feed: DataFrame, null_as_absent: bool = False) -> Flattened:
@@ -248,26 +251,30 @@ def reject_reason_by_kind(v: Column) -> Column:
             .when(kind == UPDATE, update_reject_reason(v)))
 
 
-def conform_records(feed: DataFrame) -> DataFrame:
+def conformance(feed: DataFrame) -> DataFrame:
+    """Every routed raw event with its reject reason (NULL when accepted)
+    and raw envelope, from one parse of each envelope."""
+    reason = reject_reason_by_kind(F.col("_v"))
+    return (with_envelope(feed.filter(F.col("kind").isin(*KINDS)))
+            .select("delivery_id", "received_at", "kind", "channel_id", reason.alias("reason"), "envelope"))
+
+
+def conform_records(feed: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Per routed raw event: accepted, or the first check it failed.
 
-    One pass over the feed; a notification that `require_broadcaster` later
-    drops still counts as accepted here.
+    One pass over the feed (or over `checked`, a persisted `conformance`);
+    a notification that `require_broadcaster` later drops still counts as
+    accepted here.
     """
-    reason = reject_reason_by_kind(F.col("_v"))
-    return (with_envelope(feed.filter(F.col("kind").isin(*KINDS)))
-            .select("delivery_id", "received_at", "kind", reason.alias("reject_reason"))
-            .select("delivery_id", "received_at", "kind",
-                    F.col("reject_reason").isNull().alias("accepted"), "reject_reason"))
+    checked = conformance(feed) if checked is None else checked
+    return checked.select("delivery_id", "received_at", "kind",
+                          F.col("reason").isNull().alias("accepted"), F.col("reason").alias("reject_reason"))
 
 
-def conform_rejects(feed: DataFrame) -> DataFrame:
+def conform_rejects(feed: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """The rejected events of `conform_records`, with reason and raw envelope."""
-    reason = reject_reason_by_kind(F.col("_v"))
-    return (with_envelope(feed.filter(F.col("kind").isin(*KINDS)))
-            .select("delivery_id", "received_at", "kind", "channel_id",
-                    reason.alias("reason"), "envelope")
-            .filter(F.col("reason").isNotNull()))
+    checked = conformance(feed) if checked is None else checked
+    return checked.filter(F.col("reason").isNotNull())
 
 
 def nested_fields(feed: DataFrame) -> DataFrame:

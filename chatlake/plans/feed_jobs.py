@@ -53,10 +53,17 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keep_rejects(spark: SparkSession, out: normalize.Flattened, label: str) -> DataFrame:
-    """Write the rejected events (reason and raw envelope) to their own
-    table under the shared folder; return the accepted records."""
-    out.rejects.write.mode("append").parquet(new_location(spark, label))
-    return out.rows
+    """Land the accepted records and the rejected events (reason and raw
+    envelope) in their own tables under the shared folder, parsing each
+    envelope once; return the landed records."""
+    staged = out.staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out.rejects.write.mode("append").parquet(new_location(spark, label))
+        records = new_location(spark, label.replace("rejects", "records"))
+        out.rows.write.mode("append").parquet(records)
+    finally:
+        staged.unpersist()
+    return spark.read.schema(out.rows.schema).parquet(records)
 
 
 def flatten_chat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +98,16 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per routed event: accepted, or the first failed check. The rejected
     events go to a rejects table with their reason and raw envelope."""
     feed = _data(spark, data_dir).event_feed
-    normalize.conform_rejects(feed).write.mode("append").parquet(new_location(spark, "conform-rejects"))
-    return normalize.conform_records(feed)
+    checked = normalize.conformance(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        normalize.conform_rejects(feed, checked).write.mode("append").parquet(new_location(spark, "conform-rejects"))
+        table = new_location(spark, "conformance")
+        normalize.conform_records(feed, checked).write.mode("append").parquet(table)
+    finally:
+        checked.unpersist()
+    return spark.read.schema(
+        "delivery_id string, received_at timestamp, kind string, accepted boolean, reject_reason string"
+    ).parquet(table)
 
 
 def require_broadcaster(spark: SparkSession, data_dir: str) -> DataFrame:
