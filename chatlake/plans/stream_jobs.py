@@ -97,8 +97,8 @@ def append_stream(spark: SparkSession, data_dir: str, trigger: dict | None = Non
     rows = split.rows.select(*schemas.CHAT_FIELDS, "source_timestamp", processing_time().alias("processing_time"))
     trig = trigger or AVAILABLE_NOW
     qs = [
-        file_sink(rows, f"{root}/table", f"{root}/checkpoint/table", trig, schemas.CHAT_STREAM_PARTITIONS,
-                  tables.PARQUET_OPTIONS),
+        file_sink(jobs.clustered(rows, schemas.CHAT_STREAM_PARTITIONS), f"{root}/table",
+                  f"{root}/checkpoint/table", trig, schemas.CHAT_STREAM_PARTITIONS, tables.PARQUET_OPTIONS),
         file_sink(split.rejects, f"{root}/rejects", f"{root}/checkpoint/rejects", trig),
     ]
     run_to_end(*qs)

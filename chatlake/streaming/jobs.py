@@ -57,6 +57,18 @@ def _rejects(frames: DataFrame) -> DataFrame:
     return bad_frames.unionByName(bad_keys)
 
 
+def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of a micro-batch grouped by partition value before a partitioned
+    file sink, so each value is written by one task (one file).
+
+    The partition count is given explicitly: adaptive execution would
+    otherwise coalesce a small micro-batch into a single task that writes
+    every partition folder alone.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *columns)
+
+
 def landing_stream_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(*schemas.CHAT_FIELDS, F.col("timestamp").alias("source_timestamp"),
                           processing_time().alias("processing_time"))
@@ -70,7 +82,7 @@ def ingest_chat_stream(topic_stream: DataFrame, registry: wire.SchemaRegistry, t
     repeats rows."""
     frames = decoded_chat_stream(topic_stream, registry)
     good = _with_landing(frames).filter(F.col("_key_reason").isNull())
-    main = file_sink(landing_stream_rows(good).repartition(*schemas.CHAT_STREAM_PARTITIONS), table,
+    main = file_sink(clustered(landing_stream_rows(good), schemas.CHAT_STREAM_PARTITIONS), table,
                      f"{checkpoint}/table", trigger, schemas.CHAT_STREAM_PARTITIONS,
                      {**PARQUET_OPTIONS, "maxRecordsPerFile": str(STREAM_ROWS_PER_FILE)})
     side = file_sink(_rejects(frames), rejects, f"{checkpoint}/rejects", trigger)
@@ -116,7 +128,7 @@ def ingest_chat_dedup(topic_stream: DataFrame, registry: wire.SchemaRegistry, ta
         *schemas.CHAT_FIELDS, F.col("timestamp").alias("source_timestamp"),
         processing_time().alias("processing_time"),
         F.col("w.start").cast("timestamp_ntz").alias("window_start"))
-    main = file_sink(good.repartition(*schemas.CHAT_STREAM_PARTITIONS), table, f"{checkpoint}/table", trigger,
+    main = file_sink(clustered(good, schemas.CHAT_STREAM_PARTITIONS), table, f"{checkpoint}/table", trigger,
                      schemas.CHAT_STREAM_PARTITIONS,
                      {**PARQUET_OPTIONS, "maxRecordsPerFile": str(STREAM_ROWS_PER_FILE)})
     side = file_sink(_rejects(frames), rejects, f"{checkpoint}/rejects", trigger)
