@@ -277,18 +277,19 @@ def conform_rejects(feed: DataFrame, checked: DataFrame | None = None) -> DataFr
     return checked.filter(F.col("reason").isNotNull())
 
 
-def nested_fields(feed: DataFrame) -> DataFrame:
-    """Badges, resub details and content labels of accepted events, as typed
-    nested values in their original element order."""
+def nested_values(feed: DataFrame) -> DataFrame:
+    """Every routed event with its reject reason and its badges, resub
+    details and content labels as typed nested values in their original
+    element order (NULL where the kind has no such field)."""
     v = F.col("_v")
     kind = F.col("kind")
     chat_badges = _badges(v, False)
     resub = member(v, "$.event.resub")
     labels = member(v, "$.event.content_classification_labels")
     return (with_envelope(feed.filter(kind.isin(*KINDS)))
-            .filter(reject_reason_by_kind(v).isNull())
             .select(
                 "delivery_id", "received_at", "kind",
+                reject_reason_by_kind(v).alias("reason"),
                 F.when(kind.isin(CHAT, NOTIFICATION), chat_badges).alias("badges"),
                 F.when(kind == NOTIFICATION,
                        F.when(resub.isNull(), empty_resub())
@@ -299,6 +300,16 @@ def nested_fields(feed: DataFrame) -> DataFrame:
             ))
 
 
+def nested_fields(feed: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """Badges, resub details and content labels of accepted events.
+
+    Pass a persisted `nested_values` as `staged` to filter it without the
+    field rules being pushed down into the scan's filter.
+    """
+    staged = nested_values(feed) if staged is None else staged
+    return staged.filter(F.col("reason").isNull()).drop("reason")
+
+
 def require_broadcaster(notifications: DataFrame) -> DataFrame:
     """Drop notifications whose broadcaster id is NULL or ''. White space
     only is kept. Dropped rows are not rejects."""

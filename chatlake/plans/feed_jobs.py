@@ -90,8 +90,17 @@ def flatten_channel_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Badges, resub details and labels of accepted events, as typed values."""
-    return normalize.nested_fields(_data(spark, data_dir).event_feed)
+    """Badges, resub details and labels of accepted events, as typed values,
+    landed in a table under the shared folder and read back."""
+    feed = _data(spark, data_dir).event_feed
+    staged = normalize.nested_values(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = normalize.nested_fields(feed, staged)
+        table = new_location(spark, "nested-fields")
+        out.write.mode("append").parquet(table)
+    finally:
+        staged.unpersist()
+    return spark.read.schema(out.schema).parquet(table)
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,12 @@ def _record(struct: "schemas.T.StructType", cols: dict[str, Column]) -> Column:
 def publish_frame(feed: DataFrame, live_streams: DataFrame, registry: SchemaRegistry,
                   partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Routed, joined events with their record struct, topic, schema id,
-    key, partition and reject reason (NULL when the record is published;
-    'dropped' rows are removed)."""
+    key, partition, reject reason (NULL when the record is published) and
+    `_dropped` (notifications without a broadcaster, which leave no trace).
+
+    No filter is applied here: a filter on the reject reason would be pushed
+    down to the scan with every field rule inlined into one condition, too
+    large for code generation. Callers filter after encoding."""
     v = F.col("_v")
     kind = F.col("kind")
     stamp = receipt_timestamp(F.col("received_at"))
@@ -66,13 +70,12 @@ def publish_frame(feed: DataFrame, live_streams: DataFrame, registry: SchemaRegi
         "delivery_id", "received_at", "kind", "channel_id", "envelope", "reason", "_dropped",
         topic.alias("topic"), schema_id.alias("schema_id"),
         F.encode(key, "UTF-8").alias("key"),
-        # Only accepted events carry a record to encode.
-        F.when(F.col("reason").isNull() & (kind == N.CHAT), chat).alias("chat"),
-        F.when(F.col("reason").isNull() & (kind == N.NOTIFICATION), note).alias("notification"),
-        F.when(F.col("reason").isNull() & (kind == N.UPDATE), upd).alias("update"),
+        # Only accepted, published events carry a record to encode.
+        F.when(F.col("reason").isNull() & ~F.col("_dropped") & (kind == N.CHAT), chat).alias("chat"),
+        F.when(F.col("reason").isNull() & ~F.col("_dropped") & (kind == N.NOTIFICATION), note).alias("notification"),
+        F.when(F.col("reason").isNull() & ~F.col("_dropped") & (kind == N.UPDATE), upd).alias("update"),
     )
-    return (staged.filter(F.col("reason").isNotNull() | ~F.col("_dropped"))
-            .withColumn("partition", key_partition(F.col("key"), partitions)))
+    return staged.withColumn("partition", key_partition(F.col("key"), partitions))
 
 
 def publish_events(feed: DataFrame, live_streams: DataFrame, registry: SchemaRegistry,
@@ -98,8 +101,11 @@ def publish_outcome(feed: DataFrame, live_streams: DataFrame, registry: SchemaRe
         staged, registry,
         {schemas.CHAT_TOPIC: "chat", schemas.NOTIFICATION_TOPIC: "notification", schemas.UPDATE_TOPIC: "update"},
         keep=("delivery_id", "received_at", "kind", "channel_id", "envelope", "topic", "key", "partition",
-              "reason"))
-    return encoded.withColumn("reason", F.coalesce(F.col("reason"), F.col("encode_error"))).drop("encode_error")
+              "reason", "_dropped"))
+    # Filtering after the Arrow step keeps the field rules in one projection.
+    return (encoded.filter(F.col("reason").isNotNull() | ~F.col("_dropped"))
+            .withColumn("reason", F.coalesce(F.col("reason"), F.col("encode_error")))
+            .drop("encode_error", "_dropped"))
 
 
 def write_topic_records(records: DataFrame, sink: str, fmt: str = "archive",
