@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
+from chatlake.operators.lookup import broadcast_if_small
 from chatlake.session import ensure_checkpoint_dir
 
 BUCKETS = 1024
@@ -65,7 +66,8 @@ def _narrow(vals: DataFrame, targets: DataFrame, groups: list[str], buckets: int
     """One round: move each target's range to the bucket holding its rank."""
     width = F.greatest(F.lit(1), F.ceil((F.col("high") - F.col("low") + 1) / F.lit(buckets))).cast("long")
     t = targets.withColumn("width", width)
-    hist = (vals.join(F.broadcast(t), groups)
+    # One row per (group, wanted rank): broadcast while that stays small.
+    hist = (vals.join(broadcast_if_small(t), groups)
             .filter((F.col("_v") >= F.col("low")) & (F.col("_v") <= F.col("high")))
             .groupBy(*groups, "rank", "low", "high", "below", "width",
                      F.floor((F.col("_v") - F.col("low")) / F.col("width")).cast("long").alias("bucket"))

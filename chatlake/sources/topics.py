@@ -116,6 +116,7 @@ def stream_topic_tail(
         return stream_topic(spark, source, topic, fmt=KAFKA, starting="latest")
     ends = start_offsets(spark, source, topic, saved_at)
     stream = stream_topic(spark, source, topic, max_files_per_trigger=max_files_per_trigger)
+    # One row per topic partition: bounded by the topic's partition count.
     joined = stream.join(F.broadcast(ends), "partition", "left")
     return (joined.filter(F.col("end_offset").isNull() | (F.col("offset") > F.col("end_offset")))
             .select(*schemas.TOPIC_ARCHIVE.fieldNames()))
