@@ -25,7 +25,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="chatlake-test-")
     session = build_session(
         "chatlake-tests", master="local[*]",
-        **{"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        **{"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
+           "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
