@@ -57,8 +57,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     `nodes` has column `node`; `edges` has `src`, `dst` (undirected). Min-label
     propagation: each round every node takes the smallest label among itself
-    and its neighbours, until no label changes (the fixed point). Labels are
-    checkpointed every round so lineage does not grow with the round count.
+    and its neighbours, then jumps to its label's own label (a label is
+    always a node of the same component), which halves the distance to the
+    component's smallest node on long chains. Rounds repeat until no label
+    changes (the fixed point). Labels are checkpointed every round so lineage
+    does not grow with the round count.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -68,7 +71,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label"))
-        updated = (labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
+        merged = labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
+        via = merged.select(F.col("node").alias("label"), F.col("label").alias("_via"))
+        updated = (merged.join(via, "label", "left")
+                   .select("node", F.least("label", F.coalesce("_via", "label")).alias("label"))
                    .checkpoint())
         changed = (updated.alias("n").join(labels.alias("o"), "node")
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())

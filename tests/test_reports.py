@@ -87,3 +87,13 @@ def test_category_time_sums_to_stream_length(spark):
            for r in history.category_time_per_stream(streams, hist, open_end).collect()}
     assert got == {("s1", "X"): 7200.0, ("s1", "Y"): 3600.0,
                    ("s2", "B"): 23 * 3600.0, ("s2", "Z"): 15 * 3600.0, ("s3", "C"): 3600.0}
+
+
+def test_components_on_a_long_chain(spark):
+    # A made-up path graph 0-1-2-...-199 plus a separate pair.
+    n = 200
+    ids = [f"n{i:04d}" for i in range(n)]
+    nodes = spark.createDataFrame([(i,) for i in ids + ["x1", "x2"]], "node string")
+    edges = spark.createDataFrame([(ids[i + 1], ids[i]) for i in range(n - 1)] + [("x2", "x1")], "src string, dst string")
+    got = {r.node: r.label for r in audience.connected_components(nodes, edges, max_rounds=40).collect()}
+    assert all(got[i] == "n0000" for i in ids) and got["x1"] == got["x2"] == "x1"
