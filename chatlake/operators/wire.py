@@ -119,6 +119,16 @@ def _projector(dtype: T.DataType):
     return None
 
 
+def _has_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return True
+    if isinstance(dtype, T.StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _has_map(dtype.elementType)
+    return False
+
+
 def frame_error(value: bytes | None, allowed: set[int]) -> tuple[str | None, int | None]:
     """Header check of one value: (reason or None, schema id or None)."""
     if value is None:
@@ -170,7 +180,9 @@ def decode_values(
         parsed = avro.parse_registry(texts)
         cache: dict = {}
         read_fns = {sid: avro.reader_for(node, cache) for sid, node in parsed.items()}
-        projectors = {col: _projector(struct) for _, col, struct in reader_cols}
+        # Arrow matches record dicts to the reader struct by field name
+        # (extra fields dropped, missing ones NULL); only maps need reshaping.
+        projectors = {col: _projector(struct) if _has_map(struct) else None for _, col, struct in reader_cols}
         col_of_topic = {topic: col for topic, col, _ in reader_cols}
         for batch in batches:
             values = batch.column("value").to_pylist()
@@ -194,7 +206,8 @@ def decode_values(
                     continue
                 col = col_of_topic.get(topic)
                 if col is not None:
-                    outs[col][i] = projectors[col](rec)
+                    proj = projectors[col]
+                    outs[col][i] = proj(rec) if proj else rec
                 if writer_json:
                     wjson[i] = json.dumps(avro.to_json_value(rec), ensure_ascii=False)
             arrays = [batch.column(c) for c in keep] + [
