@@ -89,7 +89,8 @@ def load_chat_batch(
         result.proceeded = True
         result.preview = audit.preview_messages(loadable).collect()
         if table_name:
-            tables.ensure_table(spark, table_name, schemas.CHAT_TABLE, schemas.CHAT_TABLE_PARTITIONS, table)
+            tables.ensure_table(spark, table_name, schemas.CHAT_TABLE, schemas.CHAT_TABLE_PARTITIONS, table,
+                                {"declared_key": ",".join(schemas.CHAT_TABLE_KEY), "key_enforced": "false"})
         split = chat_key_split(chat_landing_rows(loadable))
         written = Observation("appended")
         rows = split.rows.drop("_offset").observe(written, F.count(F.lit(1)).alias("n"))

@@ -129,6 +129,8 @@ def test_catalog_table_created_once_and_sees_loads(spark, sf001):
     result = batch_load.load_chat_batch(spark, d.topic_log, reg, table, new_location(spark, "t-rej"), table_name=name)
     tables.ensure_table(spark, name, schemas.CHAT_TABLE, schemas.CHAT_TABLE_PARTITIONS, table)
     assert spark.table(name).count() == result.appended
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    assert props.get("declared_key") == "broadcaster_user_id,message_id"
     import pytest
     with pytest.raises(ValueError):
         tables.ensure_table(spark, name, schemas.CHAT_STREAM_TABLE, schemas.CHAT_STREAM_PARTITIONS, table)
