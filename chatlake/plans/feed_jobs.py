@@ -14,6 +14,7 @@ from chatlake.operators.wire import SchemaRegistry
 from chatlake.plans import publish
 from chatlake.session import new_location, pin_utc
 from chatlake.sources.tables import DataFolder
+from chatlake.sources.topics import stream_path
 from chatlake.streaming.runner import AVAILABLE_NOW, file_sink, run_to_end
 
 
@@ -186,7 +187,7 @@ def publish_events_stream(spark: SparkSession, data_dir: str, trigger: dict | No
     published records."""
     d = _data(spark, data_dir)
     registry = SchemaRegistry.from_table(d.schema_subjects)
-    stream = spark.readStream.schema(schemas.EVENT_FEED).parquet(_glob(d.path("event_feed")))
+    stream = spark.readStream.schema(schemas.EVENT_FEED).parquet(stream_path(d.path("event_feed")))
     out = publish.publish_events(stream, d.live_streams, registry)
     root = new_location(spark, "publish-stream")
     trig = trigger or AVAILABLE_NOW
@@ -197,8 +198,3 @@ def publish_events_stream(spark: SparkSession, data_dir: str, trigger: dict | No
     run_to_end(*queries)
     return (spark.read.schema("topic string, key binary, value binary, partition int")
             .parquet(f"{root}/records"))
-
-
-def _glob(path: str) -> str:
-    head, _, name = path.rpartition("/")
-    return f"{head}/{name[:-1]}[{name[-1]}]"

@@ -12,7 +12,7 @@ from chatlake.operators import wire
 from chatlake.session import new_location, pin_utc
 from chatlake.sinks import tables
 from chatlake.sources.tables import DataFolder, read_landed
-from chatlake.sources.topics import stream_topic
+from chatlake.sources.topics import stream_path, stream_topic
 from chatlake.streaming import jobs
 from chatlake.streaming.runner import AVAILABLE_NOW, changelog_sink, file_sink, read_latest, run_to_end
 
@@ -89,9 +89,7 @@ def append_stream(spark: SparkSession, data_dir: str, trigger: dict | None = Non
     """landed_chat read as a stream and appended by (broadcaster, stream);
     rows with an empty partition value go to rejects. The table read back."""
     d, root = _setup(spark, data_dir, "chat-append-stream")
-    path = d.path("landed_chat")
-    head, _, name = path.rpartition("/")
-    stream = spark.readStream.schema(schemas.CHAT_TABLE).parquet(f"{head}/{name[:-1]}[{name[-1]}]")
+    stream = spark.readStream.schema(schemas.CHAT_TABLE).parquet(stream_path(d.path("landed_chat")))
     split = tables.split_declared_key(stream, not_null=schemas.CHAT_STREAM_PARTITIONS,
                                       not_empty=schemas.CHAT_STREAM_PARTITIONS, source="append_stream")
     rows = split.rows.select(*schemas.CHAT_FIELDS, "source_timestamp", processing_time().alias("processing_time"))

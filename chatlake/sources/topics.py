@@ -15,7 +15,7 @@ ARCHIVE = "archive"
 KAFKA = "kafka"
 
 
-def _stream_path(path: str) -> str:
+def stream_path(path: str) -> str:
     """File streams need a folder or glob; a single file is read through a
     glob that matches only itself."""
     if path.endswith(".parquet") and "*" not in path and "[" not in path:
@@ -72,7 +72,7 @@ def stream_topic(
     reader = spark.readStream.schema(schemas.TOPIC_ARCHIVE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(_stream_path(source))
+    df = reader.parquet(stream_path(source))
     return df.filter(F.col("topic") == topic) if topic else df
 
 
