@@ -119,3 +119,32 @@ def test_window_dedup_boundaries_and_state_eviction(spark, tmp_path):
     assert got == [("a", 0), ("b", 0), ("b", 1), ("c", 2), ("d", 2)]
     state = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["numInputRows"] > 0]
     assert state[:3] == [2, 3, 4] and state[-1] <= 2
+
+
+def test_stream_publish_equals_batch_publish(spark, sf001):
+    from pyspark.sql import Window
+    from chatlake.plans import publish
+    from chatlake.sources.topics import stream_path
+    from chatlake.streaming.runner import file_sink
+    d = DataFolder(spark, sf001)
+    reg = wire.SchemaRegistry.from_table(d.schema_subjects)
+    root = new_location(spark, "t-publish-stream")
+    feed_dir = f"{root}/feed"
+    sliced = d.event_feed.withColumn("_s", F.ntile(3).over(Window.orderBy("received_at", "delivery_id")))
+    for i in (1, 2):
+        sliced.filter(F.col("_s") == i).drop("_s").coalesce(1).write.mode("append").parquet(feed_dir)
+
+    def run():
+        stream = (spark.readStream.schema(schemas.EVENT_FEED).option("maxFilesPerTrigger", 1)
+                  .parquet(stream_path(feed_dir)))
+        out = publish.publish_events(stream, d.live_streams, reg)
+        run_to_end(file_sink(out.records, f"{root}/records", f"{root}/ck/records", AVAILABLE_NOW),
+                   file_sink(out.rejects, f"{root}/rejects", f"{root}/ck/rejects", AVAILABLE_NOW))
+    run()
+    sliced.filter(F.col("_s") == 3).drop("_s").coalesce(1).write.mode("append").parquet(feed_dir)
+    run()
+    run()
+    cols = ["topic", "key", "value", "partition"]
+    got = spark.read.schema("topic string, key binary, value binary, partition int").parquet(f"{root}/records")
+    want = publish.publish_events(d.event_feed, d.live_streams, reg).records
+    assert _counter(got, cols) == _counter(want, cols)
