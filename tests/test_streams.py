@@ -148,3 +148,17 @@ def test_stream_publish_equals_batch_publish(spark, sf001):
     got = spark.read.schema("topic string, key binary, value binary, partition int").parquet(f"{root}/records")
     want = publish.publish_events(d.event_feed, d.live_streams, reg).records
     assert _counter(got, cols) == _counter(want, cols)
+
+
+def test_minute_counts_equal_batch_counts(spark, sf001):
+    from chatlake.functions.times import parse_event_time
+    from chatlake.plans import stream_jobs
+    got = stream_jobs.messages_per_stream_minute(spark, sf001)
+    d = DataFolder(spark, sf001)
+    chat = wire.decoded_chat(d.topic_log, wire.SchemaRegistry.from_table(d.schema_subjects))
+    want = (chat.withColumn("ts", parse_event_time(F.col("timestamp")))
+            .filter(F.col("ts").isNotNull() & F.col("stream_id").isNotNull() & (F.col("stream_id") != ""))
+            .groupBy("stream_id", F.date_trunc("minute", "ts").alias("window_start"))
+            .agg(F.countDistinct("message_id").alias("messages"), F.count(F.lit(1)).alias("records")))
+    cols = ["stream_id", "window_start", "messages", "records"]
+    assert _counter(got, cols) == _counter(want, cols)
