@@ -162,3 +162,39 @@ def test_minute_counts_equal_batch_counts(spark, sf001):
             .agg(F.countDistinct("message_id").alias("messages"), F.count(F.lit(1)).alias("records")))
     cols = ["stream_id", "window_start", "messages", "records"]
     assert _counter(got, cols) == _counter(want, cols)
+
+
+def test_stream_laws_against_batch(spark, sf001):
+    from chatlake.plans import stream_jobs, topic_jobs
+    d = DataFolder(spark, sf001)
+    chat = wire.decoded_chat(d.topic_log, wire.SchemaRegistry.from_table(d.schema_subjects))
+    n = chat.count()
+    # A stateless watermark drops nothing.
+    assert stream_jobs.event_time_watermark(spark, sf001).count() == n
+    # The replay clock is the topic time; windows start at whole minutes.
+    clock = stream_jobs.processing_clock(spark, sf001).join(chat, ["partition", "offset"])
+    assert clock.count() == n and clock.filter(F.col("proctime") != F.col("topic_time")).count() == 0
+    win = topic_jobs.tumble_window(spark, sf001).join(chat, ["partition", "offset"])
+    assert win.filter((F.col("window_start") != F.date_trunc("minute", "topic_time"))
+                      | ((F.unix_seconds("window_end") - F.unix_seconds("window_start")) != 60)).count() == 0
+    # The dedup stream keeps one row per distinct record per minute, keys checked afterwards.
+    got = stream_jobs.ingest_chat_dedup(spark, sf001)
+    fields = schemas.CHAT_FIELDS + ["timestamp"]
+    want = (chat.withColumn("window_start", F.date_trunc("minute", "topic_time").cast("timestamp_ntz"))
+            .select("window_start", *fields).distinct()
+            .filter(F.col("broadcaster_user_id").isNotNull() & (F.col("broadcaster_user_id") != "")
+                    & F.col("stream_id").isNotNull() & (F.col("stream_id") != "") & F.col("message_id").isNotNull())
+            .withColumnRenamed("timestamp", "source_timestamp"))
+    cols = ["window_start", *schemas.CHAT_FIELDS, "source_timestamp"]
+    assert _counter(got, cols) == _counter(want, cols)
+
+
+def test_channel_history_versions_chain(spark, sf001):
+    from pyspark.sql import Window
+    from chatlake.plans import topic_jobs
+    hist = topic_jobs.channel_state_history(spark, sf001)
+    w = Window.partitionBy("broadcaster_user_id").orderBy("version")
+    checked = hist.withColumn("_next", F.lead("valid_from").over(w)).withColumn("_n", F.row_number().over(w))
+    assert checked.filter(F.col("_n") != F.col("version")).count() == 0
+    assert checked.filter(~F.col("valid_to").eqNullSafe(F.col("_next"))).count() == 0
+    assert checked.filter(F.col("valid_to") < F.col("valid_from")).count() == 0
