@@ -97,3 +97,77 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(ids[i + 1], ids[i]) for i in range(n - 1)] + [("x2", "x1")], "src string, dst string")
     got = {r.node: r.label for r in audience.connected_components(nodes, edges, max_rounds=40).collect()}
     assert all(got[i] == "n0000" for i in ids) and got["x1"] == got["x2"] == "x1"
+
+
+# Unicode White_Space characters (PropList), for the brute-force line normalisation.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x20\x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
+def _normalise(text: str) -> str:
+    out, gap = [], False
+    for ch in text.strip(WHITE_SPACE):
+        if ch in WHITE_SPACE:
+            gap = True
+            continue
+        if gap:
+            out.append(" ")
+            gap = False
+        out.append(ch)
+    return "".join(out).lower()
+
+
+def test_repeated_line_bursts_brute_force(spark, sf001):
+    from chatlake.functions.times import parse_event_time
+    from chatlake.operators import wire
+    d = DataFolder(spark, sf001)
+    chat = wire.decoded_chat(d.topic_log, wire.SchemaRegistry.from_table(d.schema_subjects))
+    rows = (chat.withColumn("ts", parse_event_time(F.col("timestamp")))
+            .filter(F.col("ts").isNotNull() & F.col("broadcaster_user_id").isNotNull()
+                    & F.col("message_text").isNotNull())
+            .select("broadcaster_user_id", F.date_trunc("minute", "ts").alias("minute"), "message_text",
+                    "chatter_user_id", "message_id").collect())
+    groups = {}
+    for r in rows:
+        line = _normalise(r.message_text)
+        if line:
+            g = groups.setdefault((r.broadcaster_user_id, r.minute, line), (set(), set()))
+            if r.chatter_user_id is not None:
+                g[0].add(r.chatter_user_id)
+            if r.message_id is not None:
+                g[1].add(r.message_id)
+    want = {k: (len(c), len(m)) for k, (c, m) in groups.items() if len(c) >= 5}
+    got = {(r.broadcaster_user_id, r.minute, r.line): (r.chatters, r.messages)
+           for r in topic_jobs.repeated_line_bursts(spark, sf001).collect()}
+    assert got == want and got
+
+
+def test_notice_summary_brute_force(spark, sf001):
+    from chatlake import schemas
+    from chatlake.operators import wire
+    d = DataFolder(spark, sf001)
+    reg = wire.SchemaRegistry.from_table(d.schema_subjects)
+    topic = schemas.NOTIFICATION_TOPIC
+    frames = wire.decode_values(d.topic_log.filter(F.col("topic") == topic), reg,
+                                {topic: ("n", schemas.NOTIFICATION_RECORD)})
+    rows = frames.filter(F.col("decode_error").isNull()).select("partition", "offset", "n.*").collect()
+    first = {}
+    for r in sorted(rows, key=lambda r: (r.partition, r.offset)):
+        first.setdefault((r.broadcaster_user_id, r.message_id), r)
+    groups = {}
+    for r in first.values():
+        g = groups.setdefault((r.broadcaster_user_id, r.notice_type), [])
+        g.append(r)
+    want = {}
+    for k, rs in groups.items():
+        months = [r.resub.cumulative_months for r in rs if r.resub and r.resub.cumulative_months is not None]
+        want[k] = (len(rs), len({r.chatter_user_id for r in rs if r.chatter_user_id is not None}),
+                   sum(1 for r in rs if r.resub is not None),
+                   round(sum(months) / len(months), 9) if months else None,
+                   sum(1 for r in rs if r.resub and r.resub.is_prime), sum(1 for r in rs if r.resub and r.resub.is_gift))
+    got = {(r.broadcaster_user_id, r.notice_type): (r.notices, r.chatters, r.with_resub,
+                                                     None if r.avg_cumulative_months is None
+                                                     else round(r.avg_cumulative_months, 9), r.prime, r.gifted)
+           for r in topic_jobs.notice_summary_per_broadcaster(spark, sf001).collect()}
+    assert got == want
