@@ -171,3 +171,34 @@ def test_notice_summary_brute_force(spark, sf001):
                                                      else round(r.avg_cumulative_months, 9), r.prime, r.gifted)
            for r in topic_jobs.notice_summary_per_broadcaster(spark, sf001).collect()}
     assert got == want
+
+
+def test_declared_key_and_offline_share_brute_force(spark, sf001):
+    from collections import Counter
+    from chatlake.operators import wire
+    d = DataFolder(spark, sf001)
+    rows = wire.decoded_chat(d.topic_log, wire.SchemaRegistry.from_table(d.schema_subjects)).collect()
+    keys = Counter((r.broadcaster_user_id, r.stream_id, r.message_id) for r in rows)
+    got = {(r.partition, r.offset): (r.accepted, r.key_copies) for r in topic_jobs.declared_key(spark, sf001).collect()}
+    want = {(r.partition, r.offset): (
+        None not in (r.broadcaster_user_id, r.stream_id, r.message_id) and r.broadcaster_user_id != ""
+        and r.stream_id != "", keys[(r.broadcaster_user_id, r.stream_id, r.message_id)]) for r in rows}
+    assert got == want
+    share = {}
+    for r in rows:
+        s = share.setdefault(r.broadcaster_user_id, [0, 0, 0])
+        s[0] += 1
+        s[1] += r.stream_id is None
+        s[2] += r.stream_id == ""
+    got_share = {r.broadcaster_user_id: (r.records, r.no_stream, r.empty_stream, round(r.share, 12))
+                 for r in topic_jobs.offline_chat_share(spark, sf001).collect()}
+    assert got_share == {k: (a, b, c, round(b / a, 12)) for k, (a, b, c) in share.items()}
+
+
+def test_category_time_sums_to_length_on_the_tables(spark, sf001):
+    d = DataFolder(spark, sf001)
+    got = topic_jobs.category_time_per_stream(spark, sf001).groupBy("stream_id").agg(F.sum("seconds").alias("s"))
+    end = F.coalesce(F.col("ended_at"), F.lit(topic_jobs.OPEN_STREAM_END).cast("timestamp"))
+    length = d.live_streams.select("stream_id", ((F.unix_micros(end) - F.unix_micros("started_at")) / 1e6).alias("len"))
+    j = length.filter(F.col("len") > 0).join(got, "stream_id", "full")
+    assert j.filter(F.col("s").isNull() | F.col("len").isNull() | (F.abs(F.col("s") - F.col("len")) > 1e-6)).count() == 0
