@@ -135,3 +135,29 @@ def test_catalog_table_created_once_and_sees_loads(spark, sf001):
     with pytest.raises(ValueError):
         tables.ensure_table(spark, name, schemas.CHAT_STREAM_TABLE, schemas.CHAT_STREAM_PARTITIONS, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_processing_time_clustered_write_and_side_loads(spark, sf001):
+    import datetime as dt
+    from chatlake.plans import table_jobs, topic_jobs
+    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
+    stamps = {r[0] for r in topic_jobs.processing_time(spark, sf001).select("processing_time").collect()}
+    end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(seconds=1)
+    assert len(stamps) == 1 and start <= next(iter(stamps)) <= end
+
+    d = DataFolder(spark, sf001)
+    stats = table_jobs.clustered_write(spark, sf001)
+    assert stats.filter("files != 1").count() == 0
+    per = d.landed_chat.groupBy(*schemas.CHAT_TABLE_PARTITIONS).count()
+    j = stats.alias("s").join(per.alias("p"), [F.col("s.broadcaster_user_id").eqNullSafe(F.col("p.broadcaster_user_id")),
+                                               F.col("s.event_date").eqNullSafe(F.col("p.event_date"))], "full")
+    assert j.filter(~F.col("s.rows").eqNullSafe(F.col("p.count"))).count() == 0
+
+    reg = wire.SchemaRegistry.from_table(d.schema_subjects)
+    frames = wire.all_frames(d.topic_log, reg).filter(F.col("decode_error").isNull())
+    notes = frames.filter(F.col("topic") == schemas.NOTIFICATION_TOPIC)
+    updates = frames.filter(F.col("topic") == schemas.UPDATE_TOPIC)
+    assert table_jobs.load_notifications_batch(spark, sf001).count() == \
+        notes.filter(F.col("notification.broadcaster_user_id") != "").count()
+    assert table_jobs.load_channel_updates_batch(spark, sf001).count() == \
+        updates.filter(F.col("update.broadcaster_user_id") != "").count()
