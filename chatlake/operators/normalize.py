@@ -68,7 +68,7 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def _envelope_checks(v: Column) -> list[tuple[Column, str]]:
+def _envelope_rules(v: Column) -> list[tuple[Column, str]]:
     return [
         (~is_object(v), "envelope is not a JSON object"),
         (~is_object(member(v, "$.subscription")), "subscription missing or not an object"),
@@ -82,7 +82,7 @@ def _badges(v: Column, null_as_absent: bool) -> Column:
         F.try_variant_get(b, "$", BADGES_DDL))
 
 
-def _badge_checks(v: Column, null_as_absent: bool) -> list[tuple[Column, str]]:
+def _badge_rules(v: Column, null_as_absent: bool) -> list[tuple[Column, str]]:
     b = member(v, "$.event.badges")
     typed = F.try_variant_get(b, "$", BADGES_DDL)
     present = ~is_absent(b, null_as_absent)
@@ -95,7 +95,7 @@ def _badge_checks(v: Column, null_as_absent: bool) -> list[tuple[Column, str]]:
     ]
 
 
-def _null_checks(v: Column, fields: list[str], prefix: str = "$.event.") -> list[tuple[Column, str]]:
+def _null_rules(v: Column, fields: list[str], prefix: str = "$.event.") -> list[tuple[Column, str]]:
     return [(is_json_null(member(v, prefix + f)), f"{f} is null") for f in fields]
 
 
@@ -104,14 +104,14 @@ def _null_checks(v: Column, fields: list[str], prefix: str = "$.event.") -> list
 def chat_reject_reason(v: Column, null_as_absent: bool = False) -> Column:
     frags = member(v, "$.event.message.fragments")
     frag_list = F.try_variant_get(frags, "$", "array<variant>")
-    checks = _envelope_checks(v) + [
+    checks = _envelope_rules(v) + [
         (is_absent(member(v, "$.event.message_id"), null_as_absent), "message_id absent"),
     ]
     if not null_as_absent:
         checks.append((is_json_null(member(v, "$.event.message")), "message is null"))
         checks.append((is_json_null(frags), "fragments is null"))
     checks.append((F.coalesce(F.size(frag_list) == 0, F.lit(False)), "fragments is empty"))
-    checks += _badge_checks(v, null_as_absent)
+    checks += _badge_rules(v, null_as_absent)
     return _first_failure(checks)
 
 
@@ -143,13 +143,13 @@ _NOTIFICATION_TEXT = ["broadcaster_user_name", "broadcaster_user_login", "chatte
 
 
 def notification_reject_reason(v: Column) -> Column:
-    checks = _envelope_checks(v) + [
+    checks = _envelope_rules(v) + [
         (is_absent(member(v, "$.subscription.id"), True), "subscription.id absent or null"),
         (is_absent(member(v, "$.subscription.type"), True), "subscription.type absent or null"),
-    ] + _null_checks(v, _NOTIFICATION_TEXT) + [
+    ] + _null_rules(v, _NOTIFICATION_TEXT) + [
         (is_json_null(member(v, "$.event.message")), "message is null"),
         (is_json_null(member(v, "$.event.message.text")), "message.text is null"),
-    ] + _badge_checks(v, False)
+    ] + _badge_rules(v, False)
     return _first_failure(checks)
 
 
@@ -174,10 +174,10 @@ _UPDATE_TEXT = ["broadcaster_user_name", "title", "language", "category_id", "ca
 
 def update_reject_reason(v: Column) -> Column:
     labels = member(v, "$.event.content_classification_labels")
-    checks = _envelope_checks(v) + [
+    checks = _envelope_rules(v) + [
         (is_absent(member(v, "$.subscription.id"), True), "subscription.id absent or null"),
         (is_absent(member(v, "$.event.broadcaster_user_id"), True), "broadcaster_user_id absent or null"),
-    ] + _null_checks(v, _UPDATE_TEXT) + [
+    ] + _null_rules(v, _UPDATE_TEXT) + [
         (is_json_null(labels), "content_classification_labels is null"),
         (labels.isNotNull() & ~only_strings(labels), "content_classification_labels holds a non-string"),
     ]
