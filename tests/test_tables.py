@@ -20,7 +20,7 @@ def rows_of(df):
     return Counter(tuple(plain(r[c]) for c in schemas.CHAT_TABLE.fieldNames()) for r in df.collect())
 
 
-def test_load_checks_and_counts_reconcile(spark, sf001):
+def test_load_guard_and_counts_reconcile(spark, sf001):
     d = DataFolder(spark, sf001)
     reg = wire.SchemaRegistry.from_table(d.schema_subjects)
     table = new_location(spark, "t-load")
