@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.exact_copies import exact_copies
+from chatlake.llm.pattern_packing import pack_documents
+from chatlake.llm.token_files import token_file_round_trip
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str, folder: str | None) -> str:
+    """A tokenizer file in `folder`, or else in the folder that TOKENIZER_DIR names; every node has it."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each document's tokens go in training sequences of 2048, with a checksum of the ids."""
+    vocabulary = _vocabulary("byte_bpe_50k.json", tokenizer_folder)
+    return pack_documents(_table(spark, folder, "documents"), vocabulary, end_id=0, outputs={"ids_crc32": F.crc32("ids")}).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
+def token_file_contents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write all documents to token files and list what the files hold, with a checksum of the ids."""
+    vocabulary = _vocabulary("word_bpe_49k.json", tokenizer_folder)
+    found = token_file_round_trip(_table(spark, folder, "documents"), vocabulary, end_id=2)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy of its text that stays, to store or train on each text once."""
     documents = _table(spark, folder, "documents")

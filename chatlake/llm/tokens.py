@@ -9,6 +9,7 @@ equal those of encoding each text whole.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -106,3 +107,9 @@ class TextEncoder:
         np.cumsum(sizes, out=upto[1:])
         ids = self._ids[np.repeat(begin - upto[:-1], sizes) + np.arange(upto[-1])]
         return ids, upto[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(vocabulary_file: str) -> TextEncoder:
+    """This process's encoder for a vocabulary; tasks of one worker share what it remembers."""
+    return TextEncoder(vocabulary_file)
