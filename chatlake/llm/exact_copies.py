@@ -25,6 +25,8 @@ CHUNK_BYTES = 1 << 16
 #: Primes below 2**31: a chunk's products and sums stay within 64 bits.
 PRIMES = (2147483647, 2147483629, 2147483587, 2147483579)
 BASE = 1_000_003
+#: Tasks that the copies of one text are spread over for comparison.
+SALTS = 16
 
 
 def chunk_powers(prime: int, size: int = CHUNK_BYTES) -> np.ndarray:
@@ -117,8 +119,10 @@ def exact_copies(
         return rows, rows.groupBy("copy_key").agg(last, F.count("*").alias("group_size"))
 
     rows, groups = listed(F.col("fingerprint"))
-    repeated = groups.where("group_size > 1").select(F.col("copy_key").alias("fingerprint"))
-    if not mixed_groups(texts.join(repeated, "fingerprint", "left_semi")).isEmpty():
+    # Salted, so that the copies of one text are compared by many tasks.
+    repeated = groups.where("group_size > 1").select(F.col("copy_key").alias("fingerprint"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = texts.withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+    if not mixed_groups(salted.join(repeated, ["fingerprint", "salt"], "left_semi")).isEmpty():
         # Different texts share a fingerprint, which is rarer than a disk error: tell them apart by a strong digest too.
         rows, groups = listed(F.concat("fingerprint", F.sha2("folded", 512).cast("binary")))
     return rows.join(groups, "copy_key").select(
