@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.exact_copies import exact_copies
 from chatlake.llm.pattern_packing import pack_documents
+from chatlake.llm.payload_archive import read_archive, write_archive
 from chatlake.llm.token_files import token_file_round_trip
+from chatlake.session import new_location
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +23,16 @@ def _vocabulary(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, each distinct payload once, and list the records as read back from the archive."""
+    archive = new_location(spark, "web-archive")
+    write_archive(_table(spark, folder, "pages"), archive)
+    page = lambda c: F.expr(f"try_cast({c} AS long)")
+    return read_archive(spark, archive).select(
+        page("record_page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "intact"
+    )
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each document's tokens go in training sequences of 2048, with a checksum of the ids."""
     vocabulary = _vocabulary("byte_bpe_50k.json", tokenizer_folder)

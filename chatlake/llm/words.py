@@ -7,6 +7,7 @@ to the batch itself however long its texts are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -107,18 +108,21 @@ def word_hashes(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, n
     return hash_spans(data, starts, ends, fold_case), first
 
 
-def shingles(words: np.ndarray, size: int) -> np.ndarray:
-    """Sorted distinct hashes of a text's runs of `size` words.
-
-    A text with fewer words has one shingle, the whole sequence; a text
-    without words has none.
-    """
-    if not len(words):
-        return words
-    if len(words) < size:
-        size = len(words)
-    count = len(words) - size + 1
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of `size` words, in order."""
+    count = max(0, len(words) - size + 1)
     total = np.full(count, size, np.uint64)
     for k in range(size):
         total = mix(total * _U(_BASE) + words[k : k + count])
-    return np.unique(total)
+    return total
+
+
+def shingle_sets(words: np.ndarray, first: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Each row's sorted distinct hashes of its runs of `size` words.
+
+    `first` holds the rows' first word indexes and the end. A text with fewer
+    words has one shingle, the whole sequence; a text without words has none.
+    """
+    runs = run_hashes(words, size)
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        yield np.unique(runs[a : b - size + 1]) if b - a >= size else run_hashes(words[a:b], b - a) if b > a else words[:0]
