@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from chatlake.llm.exact_copies import exact_copies
 from chatlake.llm.pattern_packing import pack_documents
 from chatlake.llm.payload_archive import read_archive, write_archive
+from chatlake.llm.quality import fit_quality, quality_scores
+from chatlake.llm.source_mixing import mix_sources, token_counts
 from chatlake.llm.token_files import token_file_round_trip
 from chatlake.session import new_location
 
@@ -54,3 +56,25 @@ def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies(documents, describe={"text_sha256": F.sha2("folded", 256)}).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
+
+
+#: Labels whose id has this remainder by its CRC-32 are held out from training, to measure the model.
+HELD_OUT, FOLDS = 1, 3
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, learned from the labels of two folds out of three."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT
+    trees = fit_quality(documents, labels.where(~held_out))
+    return quality_scores(documents, trees).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+#: While the largest source is passed once, no other is passed more often than this.
+MAX_REPEATS = 4.0
+
+
+def source_mixture(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every use of a document in a mixture that evens out the sources as far as repetition allows."""
+    counted = token_counts(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_folder))
+    return mix_sources(counted, max_repeats=MAX_REPEATS).withColumnRenamed("id", "doc_id")
