@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.exact_copies import exact_copies
+from chatlake.llm.ngram_join import linked_texts
 from chatlake.llm.pattern_packing import pack_documents
 from chatlake.llm.payload_archive import read_archive, write_archive
 from chatlake.llm.quality import fit_quality, quality_scores
@@ -78,3 +79,8 @@ def source_mixture(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     """Every use of a document in a mixture that evens out the sources as far as repetition allows."""
     counted = token_counts(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_folder))
     return mix_sources(counted, max_repeats=MAX_REPEATS).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
+    return linked_texts(_table(spark, folder, "documents"), words=3, percent=90)
