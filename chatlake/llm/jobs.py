@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.llm.backoff_scores import backoff_scores
 from chatlake.llm.exact_copies import exact_copies
 from chatlake.llm.ngram_join import linked_texts
 from chatlake.llm.pattern_packing import pack_documents
@@ -84,3 +85,8 @@ def source_mixture(spark: SparkSession, folder: str, tokenizer_folder: str | Non
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
     return linked_texts(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual each document's word pairs are among all other documents."""
+    return backoff_scores(_table(spark, folder, "documents"))
