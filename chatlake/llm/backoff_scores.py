@@ -29,6 +29,8 @@ from chatlake.llm.words import mix, word_hashes
 
 _U = np.uint64
 DISCOUNT = 0.4
+#: Text bytes in a portion: the larger, the fewer n-grams are asked for more than once.
+PORTION_BYTES = 8 << 20
 #: Words that a hash range's counts come from, about.
 RANGE_WORDS = 3_000_000
 
@@ -36,13 +38,13 @@ RANGE_WORDS = 3_000_000
 def _coded(batches: Iterator[pa.RecordBatch], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
     """One row for each portion of documents, with its words as codes into a vocabulary of hashes."""
     task = TaskContext.get().partitionId()
-    for nth, batch in enumerate(portions(batches, "text")):
+    for nth, batch in enumerate(portions(batches, "text", PORTION_BYTES)):
         words, first = word_hashes(batch.column("text"))
         codes, vocabulary = pd.factorize(words)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([task << 32 | nth]), pa.array([batch.column("id").to_pylist()], pa.list_(kind)), pa.array([np.diff(first).tolist()], pa.list_(pa.int64())),
-                pa.array([codes.astype("<u4").tobytes()], pa.binary()), pa.array([np.asarray(vocabulary, np.uint64).tobytes()], pa.binary()),
+                pa.array([_planes(codes, 4)], pa.binary()), pa.array([np.asarray(vocabulary, np.uint64).tobytes()], pa.binary()),
             ],
             ["portion", "ids", "sizes", "codes", "vocabulary"],
         )
@@ -59,7 +61,7 @@ def _pairs(codes: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray) -> tupl
 
 def _asked(row_codes: bytes, row_sizes: list[int], row_vocabulary: bytes) -> tuple[np.ndarray, ...]:
     """A portion's decoded words, and its distinct n-grams by ascending hash with their counts."""
-    codes, vocabulary = np.frombuffer(row_codes, "<u4").astype(np.int64), np.frombuffer(row_vocabulary, np.uint64)
+    codes, vocabulary = _numbers(row_codes, 4).astype(np.int64), np.frombuffer(row_vocabulary, np.uint64)
     sizes = np.array(row_sizes, np.int64)
     pair, inside = _pairs(codes, sizes, vocabulary)
     distinct, place, times = np.unique(pair[inside], return_inverse=True, return_counts=True)
@@ -70,13 +72,13 @@ def _asked(row_codes: bytes, row_sizes: list[int], row_vocabulary: bytes) -> tup
     return codes, sizes, pair, inside, place, hashes, counts, order
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Ascending numbers byte by byte, the highest bytes of all first: these hardly change and compress well."""
-    return np.ascontiguousarray(values.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """Numbers of `width` bytes, byte by byte, the highest bytes of all first: these hardly change and compress well."""
+    return np.ascontiguousarray(values.astype(f">u{width}").view(np.uint8).reshape(-1, width).T).tobytes()
 
 
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+def _numbers(planes: bytes, width: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(f">u{width}").ravel().astype(f"u{width}")
 
 
 def _requests(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
@@ -84,14 +86,14 @@ def _requests(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Rec
     for batch in batches:
         for row in batch.to_pylist():
             *_, hashes, counts, order = _asked(row["codes"], row["sizes"], row["vocabulary"])
-            hashes, counts = hashes[order], counts[order].astype("<u4")
+            hashes, counts = hashes[order], counts[order]
             cuts = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
             used = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(used, pa.int64()), pa.array([row["portion"]] * len(used), pa.int64()),
-                    pa.array([_planes(hashes[cuts[i] : cuts[i + 1]]) for i in used], pa.binary()),
-                    pa.array([counts[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()),
+                    pa.array([_planes(hashes[cuts[i] : cuts[i + 1]], 8) for i in used], pa.binary()),
+                    pa.array([_planes(counts[cuts[i] : cuts[i + 1]], 4) for i in used], pa.binary()),
                 ],
                 ["range", "portion", "hashes", "counts"],
             )
@@ -99,14 +101,14 @@ def _requests(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Rec
 
 def _answers(requests: pa.Table) -> pa.Table:
     """The count table of one hash range, joined back to each portion's request."""
-    hashes = [_numbers(x) for x in requests.column("hashes").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, "<u4") for x in requests.column("counts").to_pylist()])
+    hashes = [_numbers(x, 8) for x in requests.column("hashes").to_pylist()]
+    counts = np.concatenate([_numbers(x, 4) for x in requests.column("counts").to_pylist()])
     codes, known = pd.factorize(np.concatenate(hashes))
-    totals = np.bincount(codes, counts, len(known)).astype("<u8")[codes]
+    totals = np.bincount(codes, counts, len(known))[codes]
     ends = np.cumsum([0, *map(len, hashes)]).tolist()
     return pa.table({
         "portion": requests.column("portion"), "range": requests.column("range"),
-        "totals": pa.array([totals[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+        "totals": pa.array([_planes(totals[a:b], 8) for a, b in zip(ends, ends[1:])], pa.binary()),
     })
 
 
@@ -122,7 +124,7 @@ def _scores(portion: pa.Table, answers: pa.Table, words: int) -> pa.Table:
     codes, sizes, pair, inside, place, hashes, _, order = _asked(row["codes"], row["sizes"], row["vocabulary"])
     found = sorted(zip(answers.column("range").to_pylist(), answers.column("totals").to_pylist()))
     totals = np.empty(len(hashes))
-    totals[order] = np.concatenate([np.frombuffer(x, "<u8") for _, x in found] or [np.zeros(0)])
+    totals[order] = np.concatenate([_numbers(x, 8) for _, x in found] or [np.zeros(0)])
     size = len(hashes) - (int(place.max()) + 1 if len(place) else 0)  # of the vocabulary
     document = np.repeat(np.arange(len(sizes)), sizes)
     others = np.maximum(1.0, words - sizes[document])
