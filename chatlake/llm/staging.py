@@ -13,7 +13,7 @@ from chatlake.llm.words import utf8
 from chatlake.session import new_location, ship_package
 
 #: Text bytes that a task works on at once; one longer text is worked on alone.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 3 << 20
 
 
 def portions(batches: Iterator[pa.RecordBatch], text: str, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:

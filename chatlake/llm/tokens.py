@@ -19,7 +19,7 @@ import pyarrow as pa
 from chatlake.llm.words import hash_spans, utf8
 
 #: Distinct pieces remembered per task; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
