@@ -6,7 +6,7 @@ from pyspark.sql import Column, functions as F
 
 # Publisher time text: date, 'T' or one space, time, optional 1-6 digit
 # fraction, optional 'Z'. Nothing else, not even surrounding blanks.
-EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?Z?$"
+EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?Z?\z"
 
 
 def parse_event_time(text: Column) -> Column:

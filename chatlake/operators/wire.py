@@ -30,6 +30,8 @@ BAD_MAGIC = "bad_magic"
 UNKNOWN_SCHEMA = "unknown_schema"
 BAD_BODY = "bad_body"
 
+MAX_SCHEMA_ID = 2**31 - 1
+
 # The registry is a dimension table; refuse to ship an unbounded one.
 MAX_REGISTRY_ROWS = 100_000
 
@@ -139,7 +141,8 @@ def frame_error(value: bytes | None, allowed: set[int]) -> tuple[str | None, int
         return BAD_MAGIC, None
     sid = int.from_bytes(value[1:5], "big")
     if sid not in allowed:
-        return UNKNOWN_SCHEMA, sid
+        # Four corrupt bytes can exceed the column's signed integer.
+        return UNKNOWN_SCHEMA, sid if sid <= MAX_SCHEMA_ID else None
     return None, sid
 
 
