@@ -1,6 +1,12 @@
 """Streaming jobs. Each reads its source as a stream, runs to the end of
-what is present (`availableNow`, unless a trigger is given) with its
-checkpoint under the shared location, and returns its sink read back."""
+what is present (`availableNow`, unless a trigger is given) and returns its
+sink read back.
+
+Output and checkpoint lie in `location`. A job called again with the same
+location goes on from its saved position and adds only what is new; without
+one, each call starts afresh in a new folder of the shared root. A micro-batch
+of a topic takes about `MICRO_BATCH_BYTES` of files, so a failure late in a long
+replay repeats little."""
 
 from __future__ import annotations
 
@@ -12,7 +18,7 @@ from chatlake.operators import wire
 from chatlake.session import new_location, pin_utc
 from chatlake.sinks import tables
 from chatlake.sources.tables import DataFolder, read_landed
-from chatlake.sources.topics import stream_path, stream_topic
+from chatlake.sources.topics import replay_disorder, stream_path, stream_topic
 from chatlake.streaming import jobs
 from chatlake.streaming.runner import AVAILABLE_NOW, changelog_sink, file_sink, read_latest, run_to_end
 
@@ -20,39 +26,50 @@ from chatlake.streaming.runner import AVAILABLE_NOW, changelog_sink, file_sink,
 # jobs live instead of to the end of the present input.
 INGEST_TRIGGER = {"processingTime": "5 minutes"}
 DEDUP_TRIGGER = {"processingTime": "1 minute"}
+MICRO_BATCH_BYTES = 64 * 1024**3
+# How much later than its publisher's time a record may be appended to the topic.
+APPEND_LAG_SECONDS = 2 * 3600
 
 
-def _setup(spark: SparkSession, data_dir: str, label: str):
+def _setup(spark: SparkSession, data_dir: str, label: str, location: str | None):
     pin_utc(spark)
     d = DataFolder(spark, data_dir)
-    return d, new_location(spark, label)
+    return d, location.rstrip("/") if location else new_location(spark, label)
+
+
+def _topic_stream(spark: SparkSession, d: DataFolder, topic: str | None = None,
+                  batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    return stream_topic(spark, d.path("topic_log"), topic, max_bytes_per_trigger=batch_bytes)
 
 
-def _topic_stream(spark: SparkSession, d: DataFolder, topic: str | None = None) -> DataFrame:
-    return stream_topic(spark, d.path("topic_log"), topic)
+def _replay_delay(spark: SparkSession, d: DataFolder, least: int = 5) -> str:
+    """Watermark delay with which a replay of the topic drops no row."""
+    return f"{least + replay_disorder(spark, d.path('topic_log'))} seconds"
 
 
 def scan_topic_resume(spark: SparkSession, data_dir: str, topic: str = schemas.CHAT_TOPIC,
-                      trigger: dict | None = None) -> DataFrame:
+                      trigger: dict | None = None, location: str | None = None) -> DataFrame:
     """A topic streamed from the saved position (or the beginning) into a
     file sink; the rows read back."""
-    d, root = _setup(spark, data_dir, "topic-resume")
+    d, root = _setup(spark, data_dir, "topic-resume", location)
     q = file_sink(_topic_stream(spark, d, topic), f"{root}/rows", f"{root}/checkpoint", trigger or AVAILABLE_NOW)
     run_to_end(q)
     return spark.read.schema(schemas.TOPIC_ARCHIVE).parquet(f"{root}/rows")
 
 
-def restartable_ingest(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def restartable_ingest(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                       location: str | None = None) -> DataFrame:
     """The whole topic archive copied unchanged into a file sink, resumable."""
-    d, root = _setup(spark, data_dir, "topic-copy")
+    d, root = _setup(spark, data_dir, "topic-copy", location)
     q = file_sink(_topic_stream(spark, d), f"{root}/rows", f"{root}/checkpoint", trigger or AVAILABLE_NOW)
     run_to_end(q)
     return spark.read.schema(schemas.TOPIC_ARCHIVE).parquet(f"{root}/rows")
 
 
-def ingest_chat_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def ingest_chat_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                       location: str | None = None) -> DataFrame:
     """Chat topic appended continuously into the stream table; read back."""
-    d, root = _setup(spark, data_dir, "chat-stream")
+    d, root = _setup(spark, data_dir, "chat-stream", location)
     reg = wire.SchemaRegistry.from_table(d.schema_subjects)
     qs = jobs.ingest_chat_stream(_topic_stream(spark, d), reg, f"{root}/table", f"{root}/rejects",
                                  f"{root}/checkpoint", trigger or AVAILABLE_NOW)
@@ -60,24 +77,35 @@ def ingest_chat_stream(spark: SparkSession, data_dir: str, trigger: dict | None
     return read_landed(spark, f"{root}/table", schemas.CHAT_STREAM_TABLE)
 
 
-def ingest_chat_dedup(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def ingest_chat_dedup(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                      location: str | None = None, batch_bytes: int = MICRO_BATCH_BYTES,
+                      delay: str | None = None) -> DataFrame:
     """Replay of the chat topic with one copy per record per minute window
-    (the topic timestamp standing in for processing time); read back."""
-    d, root = _setup(spark, data_dir, "chat-dedup")
+    (the topic timestamp standing in for processing time); read back.
+
+    The watermark waits as long as the files present step back in time, so the
+    way they are dealt into micro-batches changes nothing. Give `delay` where
+    files with still older records will arrive after this run; such a file
+    otherwise makes the next run fail instead of losing its rows unseen."""
+    d, root = _setup(spark, data_dir, "chat-dedup", location)
     reg = wire.SchemaRegistry.from_table(d.schema_subjects)
-    qs = jobs.ingest_chat_dedup(_topic_stream(spark, d), reg, f"{root}/table", f"{root}/rejects",
-                                f"{root}/checkpoint", trigger or AVAILABLE_NOW)
-    run_to_end(*qs)
+    qs = jobs.ingest_chat_dedup(_topic_stream(spark, d, batch_bytes=batch_bytes), reg, f"{root}/table", f"{root}/rejects",
+                                f"{root}/checkpoint", trigger or AVAILABLE_NOW,
+                                delay=delay or _replay_delay(spark, d))
+    run_to_end(*qs, refuse_late=True)
     return read_landed(spark, f"{root}/table", schemas.CHAT_DEDUP_TABLE)
 
 
-def dedup_in_window(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Distinct chat records per minute window with their copy counts."""
-    d, root = _setup(spark, data_dir, "window-copies")
+def dedup_in_window(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                    location: str | None = None, batch_bytes: int = MICRO_BATCH_BYTES,
+                    delay: str | None = None) -> DataFrame:
+    """Distinct chat records per minute window with their copy counts; `delay`
+    as in `ingest_chat_dedup`."""
+    d, root = _setup(spark, data_dir, "window-copies", location)
     reg = wire.SchemaRegistry.from_table(d.schema_subjects)
-    q = jobs.start_window_copies(_topic_stream(spark, d), reg, f"{root}/changes", f"{root}/checkpoint",
-                                 trigger or AVAILABLE_NOW)
-    run_to_end(q)
+    q = jobs.start_window_copies(_topic_stream(spark, d, batch_bytes=batch_bytes), reg, f"{root}/changes",
+                                 f"{root}/checkpoint", trigger or AVAILABLE_NOW, delay=delay or _replay_delay(spark, d))
+    run_to_end(q, refuse_late=True)
     schema = schemas.T.StructType(
         [schemas.T.StructField("window_start", schemas.T.TimestampType())]
         + [schemas.CHAT_RECORD[c] for c in jobs.RECORD_FIELDS]
@@ -85,10 +113,11 @@ def dedup_in_window(spark: SparkSession, data_dir: str, trigger: dict | None = N
     return read_latest(spark, f"{root}/changes", schema, jobs.WINDOW_COPIES_KEYS)
 
 
-def append_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def append_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                  location: str | None = None) -> DataFrame:
     """landed_chat read as a stream and appended by (broadcaster, stream);
     rows with an empty partition value go to rejects. The table read back."""
-    d, root = _setup(spark, data_dir, "chat-append-stream")
+    d, root = _setup(spark, data_dir, "chat-append-stream", location)
     stream = spark.readStream.schema(schemas.CHAT_TABLE).parquet(stream_path(d.path("landed_chat")))
     split = tables.split_declared_key(stream, not_null=schemas.CHAT_STREAM_PARTITIONS,
                                       not_empty=schemas.CHAT_STREAM_PARTITIONS, source="append_stream")
@@ -110,31 +139,34 @@ def _decoded_stream(spark: SparkSession, d: DataFolder) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("topic_time"), "chat.*")
 
 
-def event_time_watermark(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def event_time_watermark(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                         location: str | None = None) -> DataFrame:
     """Decoded chat stream with a 5-second watermark on the publisher's
     time; a stateless query, so every record comes through."""
-    d, root = _setup(spark, data_dir, "event-time")
+    d, root = _setup(spark, data_dir, "event-time", location)
     rows = jobs.watermarked_event_times(_decoded_stream(spark, d)).select("partition", "offset", "ts")
     run_to_end(file_sink(rows, f"{root}/rows", f"{root}/checkpoint", trigger or AVAILABLE_NOW))
     return spark.read.schema("partition int, offset bigint, ts timestamp").parquet(f"{root}/rows")
 
 
 def processing_clock(spark: SparkSession, data_dir: str, replay: bool = True,
-                     trigger: dict | None = None) -> DataFrame:
+                     trigger: dict | None = None,
+                     location: str | None = None) -> DataFrame:
     """Decoded chat stream with its processing-time attribute: the topic
     timestamp in a replay, the micro-batch time otherwise."""
-    d, root = _setup(spark, data_dir, "processing-clock")
+    d, root = _setup(spark, data_dir, "processing-clock", location)
     rows = jobs.with_processing_clock(_decoded_stream(spark, d), "topic_time" if replay else None)
     rows = rows.select("partition", "offset", "proctime")
     run_to_end(file_sink(rows, f"{root}/rows", f"{root}/checkpoint", trigger or AVAILABLE_NOW))
     return spark.read.schema("partition int, offset bigint, proctime timestamp").parquet(f"{root}/rows")
 
 
-def messages_per_stream_minute(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def messages_per_stream_minute(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                               location: str | None = None) -> DataFrame:
     """Per-stream chat counts in one-minute windows of the publisher's time,
     kept as a changelog of window rows; the latest row per window."""
-    d, root = _setup(spark, data_dir, "stream-minutes")
-    counts = jobs.stream_minute_counts(_decoded_stream(spark, d))
+    d, root = _setup(spark, data_dir, "stream-minutes", location)
+    counts = jobs.stream_minute_counts(_decoded_stream(spark, d), _replay_delay(spark, d, APPEND_LAG_SECONDS))
     q = changelog_sink(counts, f"{root}/changes", f"{root}/checkpoint", trigger or AVAILABLE_NOW)
     run_to_end(q)
     schema = schemas.T.StructType.fromDDL(
@@ -142,9 +174,10 @@ def messages_per_stream_minute(spark: SparkSession, data_dir: str, trigger: dict
     return read_latest(spark, f"{root}/changes", schema, ["stream_id", "window_start"])
 
 
-def topic_census_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def topic_census_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                        location: str | None = None) -> DataFrame:
     """Running census per topic partition over the topic stream."""
-    d, root = _setup(spark, data_dir, "census-stream")
+    d, root = _setup(spark, data_dir, "census-stream", location)
     q = changelog_sink(jobs.census_stream(_topic_stream(spark, d)), f"{root}/changes",
                             f"{root}/checkpoint", trigger or AVAILABLE_NOW)
     run_to_end(q)

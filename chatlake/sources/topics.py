@@ -7,7 +7,7 @@ the classpath) and a topic archive, i.e. Parquet files with those columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from chatlake import schemas
 
@@ -56,10 +56,13 @@ def stream_topic(
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
     kafka_options: dict[str, str] | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A topic as a stream. The query's checkpoint holds the position: a
     restart resumes from it; a first start begins at `starting`
-    ('earliest' or, for Kafka, 'latest')."""
+    ('earliest' or, for Kafka, 'latest'). An archive's micro-batches take at
+    most the given number of files or bytes, and one file at least; the rest
+    follows in later micro-batches."""
     if fmt == KAFKA:
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", source)
@@ -72,10 +75,30 @@ def stream_topic(
     reader = spark.readStream.schema(schemas.TOPIC_ARCHIVE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     df = reader.parquet(stream_path(source))
     return df.filter(F.col("topic") == topic) if topic else df
 
 
+def replay_disorder(spark: SparkSession, archive: str) -> int:
+    """Seconds by which a replay of a topic archive can step back in time.
+
+    A file stream takes files by modification time, so an archive with one
+    file per topic partition jumps back to the start with each file. The
+    result is the longest way from the latest record of the files up to one
+    (itself included) back to that file's earliest record: a watermark with
+    this delay drops nothing, however the files are dealt into micro-batches.
+    """
+    files = (spark.read.schema(schemas.TOPIC_ARCHIVE).parquet(archive)
+             .groupBy(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("modified"))
+             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    # One small row per file, so a single ordered window is enough. Files of equal age count as read in any order.
+    latest = F.max("last").over(Window.orderBy("modified"))
+    back = files.select((F.unix_micros(latest) - F.unix_micros("first")).alias("micros"))
+    return -(-(back.agg(F.max("micros")).first()[0] or 0) // 1_000_000)
+
+
 def start_offsets(spark: SparkSession, archive: str, topic: str, saved_at: str) -> DataFrame:
     """End offset of each partition of a topic archive, saved at first start.
 

@@ -96,7 +96,8 @@ def with_processing_clock(df: DataFrame, replay_column: str | None = None) -> Da
     return df.withColumn("proctime", clock.cast("timestamp"))
 
 
-def dedup_in_window(decoded: DataFrame, window: str = "1 minute", delay: str = "5 seconds") -> DataFrame:
+def dedup_in_window(decoded: DataFrame, window: str = "1 minute", delay: str = "5 seconds",
+                    also: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct chat record per tumbling processing-time window,
     emitted when first seen.
 
@@ -104,11 +105,13 @@ def dedup_in_window(decoded: DataFrame, window: str = "1 minute", delay: str = "
     windows both survive. The watermark on the clock lets the state of a
     window be dropped once the window has closed; the clock column itself is
     dropped before deduplicating so the window is the only event-time key.
+    Rows further back than `delay` behind an earlier micro-batch are dropped.
+    Rows that differ in a column of `also` are no copies either.
     """
     return (decoded.withWatermark("proctime", delay)
             .withColumn("w", F.window("proctime", window))
             .drop("proctime")
-            .dropDuplicates(["w", *RECORD_FIELDS]))
+            .dropDuplicates(["w", *RECORD_FIELDS, *also]))
 
 
 def ingest_chat_dedup(topic_stream: DataFrame, registry: wire.SchemaRegistry, table: str, rejects: str,
@@ -119,19 +122,32 @@ def ingest_chat_dedup(topic_stream: DataFrame, registry: wire.SchemaRegistry, ta
 
     In live use the stream starts at the topic's end and the clock is the
     processing time; a replay (`replay_clock`, default the topic timestamp)
-    reads the whole topic with the append time standing in for it.
+    reads the whole topic with the append time standing in for it. Then
+    `delay` must cover how far the replay steps back in time between
+    micro-batches (`replay_disorder`).
+
+    Copies of a record that fails the key check are rejected once per window;
+    undecodable values are rejected one by one. The key check only looks at
+    fields that copies share, so each query keeps state for its own rows only.
     """
     frames = decoded_chat_stream(topic_stream, registry)
     decoded = with_processing_clock(_with_landing(frames), replay_clock)
-    unique = dedup_in_window(decoded, window, delay)
-    good = unique.filter(F.col("_key_reason").isNull()).select(
+    unique = dedup_in_window(decoded.filter(F.col("_key_reason").isNull()), window, delay)
+    good = unique.select(
         *schemas.CHAT_FIELDS, F.col("timestamp").alias("source_timestamp"),
         processing_time().alias("processing_time"),
         F.col("w.start").cast("timestamp_ntz").alias("window_start"))
     main = file_sink(clustered(good, schemas.CHAT_STREAM_PARTITIONS), table, f"{checkpoint}/table", trigger,
                      schemas.CHAT_STREAM_PARTITIONS,
                      {**PARQUET_OPTIONS, "maxRecordsPerFile": str(STREAM_ROWS_PER_FILE)})
-    side = file_sink(_rejects(frames), rejects, f"{checkpoint}/rejects", trigger)
+    failed = frames.select("decode_error", "topic", "partition", "offset", F.col("timestamp").alias("topic_time"),
+                           "key", "value", "chat.*")
+    failed = (failed.withColumn("reason", F.coalesce("decode_error", stream_key_reason()))
+              .filter(F.col("reason").isNotNull())
+              .withColumn("undecodable", F.when(F.col("decode_error").isNotNull(), F.struct("partition", "offset"))))
+    once = dedup_in_window(with_processing_clock(failed, replay_clock), window, delay, also=("undecodable",))
+    side = file_sink(once.select("reason", "topic", "partition", "offset", "key", "value"), rejects,
+                     f"{checkpoint}/rejects", trigger)
     return [main, side]
 
 
@@ -149,13 +165,13 @@ def window_copies(decoded: DataFrame, window: str = "1 minute", delay: str = "5
 
 
 def start_window_copies(topic_stream: DataFrame, registry: wire.SchemaRegistry, out: str, checkpoint: str,
-                        trigger: dict, replay_clock: bool = True) -> StreamingQuery:
+                        trigger: dict, replay_clock: bool = True, delay: str = "5 seconds") -> StreamingQuery:
     """Keep `window_copies` of the decoded chat stream in a changelog."""
     frames = decoded_chat_stream(topic_stream, registry)
     decoded = with_processing_clock(
         frames.filter(F.col("decode_error").isNull()).select(F.col("timestamp").alias("topic_time"), "chat.*"),
         "topic_time" if replay_clock else None)
-    return changelog_sink(window_copies(decoded), out, checkpoint, trigger)
+    return changelog_sink(window_copies(decoded, delay=delay), out, checkpoint, trigger)
 
 
 def stream_minute_counts(decoded: DataFrame, delay: str = "2 hours") -> DataFrame:

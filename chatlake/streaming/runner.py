@@ -61,9 +61,30 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list
             .select(*schema.fieldNames()))
 
 
-def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for available-now queries to finish; re-raise a query's failure."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+class LateRowsDropped(RuntimeError):
+    """A stateful stream met rows behind its watermark and left them out."""
+
+
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        dropped = sum(s["numRowsDroppedByWatermark"] for s in progress["stateOperators"])
+        if dropped:
+            raise LateRowsDropped(f"micro-batch {progress['batchId']} left out {dropped} rows behind the watermark; "
+                                  "run again from a new checkpoint with a longer delay")
+
+
+def run_to_end(*queries: StreamingQuery, refuse_late: bool = False) -> None:
+    """Wait for all queries to finish. The first failure stops the others and
+    is raised; with `refuse_late`, rows dropped by a watermark are a failure."""
+    running = list(queries)
+    try:
+        while running:
+            for q in list(running):
+                ended = q.awaitTermination(0.5)
+                if refuse_late:
+                    _refuse_dropped_rows(q)
+                if ended:
+                    running.remove(q)
+    finally:
+        for q in running:
+            q.stop()
