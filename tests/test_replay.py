@@ -93,3 +93,11 @@ def test_disorder_of_an_archive(spark, tmp_path, archive):
     assert 0 < replay_disorder(spark, ordered) <= 24 * 3600
     log.limit(0).write.parquet(str(tmp_path / "empty"))
     assert replay_disorder(spark, str(tmp_path / "empty")) == 0
+
+
+@pytest.mark.parametrize("job", [stream_jobs.scan_topic_resume, stream_jobs.restartable_ingest, stream_jobs.ingest_chat_stream,
+                                 stream_jobs.append_stream, stream_jobs.topic_census_stream], ids=lambda j: j.__name__)
+def test_second_run_at_a_location_adds_nothing(spark, sf001, job):
+    location = new_location(spark, "t-again")
+    first = job(spark, sf001, location=location).count()
+    assert first > 0 and job(spark, sf001, location=location).count() == first
