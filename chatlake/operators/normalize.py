@@ -205,7 +205,9 @@ RULES = {
 
 
 def with_envelope(feed: DataFrame) -> DataFrame:
-    """Feed rows with the envelope parsed once into column `_v`."""
+    """Feed rows with the envelope parsed once into column `_v`. Of a repeated
+    key, the last value counts."""
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return feed.withColumn("_v", parse_envelope(F.col("envelope")))
 
 

@@ -152,13 +152,16 @@ def decode_values(
     readers: dict[str, tuple[str, T.StructType]],
     keep: Iterable[str] = ("topic", "partition", "offset", "timestamp"),
     writer_json: bool = False,
+    reader_schemas: dict[str, int] | None = None,
 ) -> DataFrame:
     """Decode the `value` column of topic rows in bulk.
 
     `readers` maps a topic to (output column, reader struct). Each record is
     read under its writer schema, then matched onto the reader by field name:
-    reader fields the writer lacks are NULL, writer fields the reader lacks
-    are dropped. Output: the `keep` columns, `schema_id`, `decode_error`
+    reader fields the writer lacks are NULL, or take the default declared in
+    the topic's schema of `reader_schemas` (topic to schema id); writer fields
+    the reader lacks are dropped. A value whose schema cannot be parsed counts
+    as one of an unknown schema. Output: the `keep` columns, `schema_id`, `decode_error`
     (NULL when the value decodes) and one struct column per reader; with
     `writer_json`, also `writer_record`, the record with exactly its writer's
     fields as JSON text.
@@ -183,6 +186,9 @@ def decode_values(
         parsed = avro.parse_registry(texts)
         cache: dict = {}
         read_fns = {sid: avro.reader_for(node, cache) for sid, node in parsed.items()}
+        readable = {topic: sids & parsed.keys() for topic, sids in allowed.items()}
+        fillers = {(topic, sid): avro.default_filler(parsed[sid], parsed[reader])
+                   for topic, reader in (reader_schemas or {}).items() for sid in readable[topic]}
         # Arrow matches record dicts to the reader struct by field name
         # (extra fields dropped, missing ones NULL); only maps need reshaping.
         projectors = {col: _projector(struct) if _has_map(struct) else None for _, col, struct in reader_cols}
@@ -197,7 +203,7 @@ def decode_values(
             wjson: list = [None] * n
             for i in range(n):
                 topic = topics[i]
-                reason, sid = frame_error(values[i], allowed.get(topic, set()))
+                reason, sid = frame_error(values[i], readable.get(topic, set()))
                 sids[i] = sid
                 if reason:
                     errors[i] = reason
@@ -207,12 +213,15 @@ def decode_values(
                 except avro.AvroError:
                     errors[i] = BAD_BODY
                     continue
+                if writer_json:
+                    wjson[i] = json.dumps(avro.to_json_value(rec), ensure_ascii=False)
                 col = col_of_topic.get(topic)
                 if col is not None:
+                    fill = fillers.get((topic, sid))
+                    if fill:
+                        fill(rec)
                     proj = projectors[col]
                     outs[col][i] = proj(rec) if proj else rec
-                if writer_json:
-                    wjson[i] = json.dumps(avro.to_json_value(rec), ensure_ascii=False)
             arrays = [batch.column(c) for c in keep] + [
                 pa.array(sids, pa.int32()), pa.array(errors, pa.string())
             ] + [pa.array(outs[col], arrow_types[col]) for _, col, _ in reader_cols]
@@ -241,15 +250,20 @@ def decoded_chat(topic_log: DataFrame, registry: SchemaRegistry) -> DataFrame:
                     "schema_id", "chat.*"))
 
 
-def all_frames(topic_log: DataFrame, registry: SchemaRegistry, keep=None, writer_json=False) -> DataFrame:
+def all_frames(topic_log: DataFrame, registry: SchemaRegistry, keep=None, writer_json=False,
+               fields: Iterable[str] | None = None) -> DataFrame:
     """Decode rows of all three topics, each into its own record column
-    (`chat`, `notification`, `update`)."""
+    (`chat`, `notification`, `update`), with all of its fields or only `fields`."""
     keep = keep or ("topic", "partition", "offset", "timestamp", "key", "value")
     readers = {
         schemas.CHAT_TOPIC: ("chat", schemas.CHAT_RECORD),
         schemas.NOTIFICATION_TOPIC: ("notification", schemas.NOTIFICATION_RECORD),
         schemas.UPDATE_TOPIC: ("update", schemas.UPDATE_RECORD),
     }
+    if fields is not None:
+        wanted = set(fields)
+        readers = {topic: (col, T.StructType([f for f in struct.fields if f.name in wanted]))
+                   for topic, (col, struct) in readers.items()}
     return decode_values(topic_log, registry, readers, keep, writer_json)
 
 

@@ -5,8 +5,8 @@ what does not decode, keeps records with a stream id, applies the table's
 declared key, and appends by broadcaster and day, with a count before (an
 empty source cancels the load), a two-row preview, and a count of the whole
 table after. The topic is decoded once and persisted for the guard, preview
-and write; counts of written rows come from observations on the write
-itself, not from extra scans.
+and write. All counts of the load come from one pass over it, and the rows
+appended from the table's files.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chatlake import schemas
 from chatlake.functions.times import event_date
@@ -49,12 +49,15 @@ def chat_landing_rows(decoded_chat: DataFrame) -> DataFrame:
     )
 
 
+# The batch table's declared key: columns that must be present, and the
+# partition column that must not be ''.
+CHAT_KEY_CHECK = {"not_null": ["broadcaster_user_id", "message_id"], "not_empty": ["broadcaster_user_id"]}
+
+
 def chat_key_split(rows: DataFrame) -> tables.KeySplit:
     """The batch table's key check: broadcaster and message id present,
     broadcaster not '' (it is a partition column)."""
-    return tables.split_declared_key(
-        rows, not_null=["broadcaster_user_id", "message_id"], not_empty=["broadcaster_user_id"],
-        source="load_chat_batch")
+    return tables.split_declared_key(rows, **CHAT_KEY_CHECK, source="load_chat_batch")
 
 
 def staged_chat_load(topic_log: DataFrame, registry: wire.SchemaRegistry) -> tuple[DataFrame, DataFrame]:
@@ -83,29 +86,29 @@ def load_chat_batch(
     frames, loadable = staged_chat_load(topic_log, registry)
     frames = frames.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result.loadable = loadable.count()
+        has_stream = F.col("chat.stream_id").isNotNull()
+        counts = frames.agg(
+            F.count_if(has_stream).alias("loadable"),
+            F.count_if(has_stream & tables.key_reason(**CHAT_KEY_CHECK, record="chat").isNotNull()).alias("key_rejects"),
+            F.count_if(F.col("decode_error").isNotNull()).alias("quarantined")).first()
+        result.loadable = counts["loadable"]
         if result.loadable == 0:
             return result
+        result.key_rejects, result.quarantined = counts["key_rejects"], counts["quarantined"]
         result.proceeded = True
         result.preview = audit.preview_messages(loadable).collect()
         if table_name:
             tables.ensure_table(spark, table_name, schemas.CHAT_TABLE, schemas.CHAT_TABLE_PARTITIONS, table,
                                 {"declared_key": ",".join(schemas.CHAT_TABLE_KEY), "key_enforced": "false"})
         split = chat_key_split(chat_landing_rows(loadable))
-        written = Observation("appended")
-        rows = split.rows.drop("_offset").observe(written, F.count(F.lit(1)).alias("n"))
-        tables.clustered_append(rows, table, schemas.CHAT_TABLE_PARTITIONS)
-        result.appended = written.get["n"]
+        before = tables.row_count(spark, table, schemas.CHAT_TABLE)
+        tables.clustered_append(split.rows.drop("_offset"), table, schemas.CHAT_TABLE_PARTITIONS)
+        result.landed = tables.row_count(spark, table, schemas.CHAT_TABLE)
+        result.appended = result.landed - before
         if table_name:
             spark.catalog.recoverPartitions(table_name)
-        bad = Observation("quarantined")
-        wire.quarantine(frames).observe(bad, F.count(F.lit(1)).alias("n")) \
-            .write.mode("append").parquet(f"{rejects}/undecodable")
-        result.quarantined = bad.get["n"]
-        keyed = Observation("key_rejects")
-        split.rejects.observe(keyed, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(f"{rejects}/key")
-        result.key_rejects = keyed.get["n"]
-        result.landed = spark.read.schema(schemas.CHAT_TABLE).parquet(table).count()
+        wire.quarantine(frames).write.mode("append").parquet(f"{rejects}/undecodable")
+        split.rejects.write.mode("append").parquet(f"{rejects}/key")
         return result
     finally:
         frames.unpersist()
@@ -116,17 +119,13 @@ def seed_table(rows: DataFrame, table: str) -> None:
     tables.clustered_append(rows.select(*schemas.CHAT_TABLE.fieldNames()), table, schemas.CHAT_TABLE_PARTITIONS)
 
 
-def reload_chat_days(topic_log: DataFrame, registry: wire.SchemaRegistry, table: str) -> int:
+def reload_chat_days(topic_log: DataFrame, registry: wire.SchemaRegistry, table: str) -> None:
     """Reload the chat topic so that every (broadcaster, day) partition it
     has rows for is replaced by exactly those rows; other partitions are
-    untouched. Returns the number of rows written. Reruns give the same
-    table."""
+    untouched. Reruns give the same table."""
     _, loadable = staged_chat_load(topic_log, registry)
     rows = chat_key_split(chat_landing_rows(loadable)).rows.drop("_offset")
-    written = Observation("reloaded")
-    tables.reload_partitions(rows.observe(written, F.count(F.lit(1)).alias("n")), table,
-                             schemas.CHAT_TABLE_PARTITIONS)
-    return written.get["n"]
+    tables.reload_partitions(rows, table, schemas.CHAT_TABLE_PARTITIONS)
 
 
 def upsert_chat_by_key(spark: SparkSession, topic_log: DataFrame, registry: wire.SchemaRegistry,
@@ -177,10 +176,10 @@ def load_topic_table(
     table: str,
     rejects: str,
     partition_by: list[str],
-) -> int:
+) -> None:
     """Load the notification or channel-update topic into its table,
     appending by `partition_by`. Undecodable values and rows with an empty
-    broadcaster id go to rejects. Returns the rows appended."""
+    broadcaster id go to rejects."""
     column, struct, landing = {
         schemas.NOTIFICATION_TOPIC: ("notification", schemas.NOTIFICATION_RECORD, notification_landing_rows),
         schemas.UPDATE_TOPIC: ("update", schemas.UPDATE_RECORD, update_landing_rows),
@@ -191,11 +190,9 @@ def load_topic_table(
     try:
         split = tables.split_declared_key(landing(frames), not_null=["broadcaster_user_id"],
                                           not_empty=["broadcaster_user_id"], source=f"load {topic}")
-        written = Observation(f"appended {topic}")
-        tables.clustered_append(split.rows.observe(written, F.count(F.lit(1)).alias("n")), table, partition_by)
+        tables.clustered_append(split.rows, table, partition_by)
         wire.quarantine(frames).write.mode("append").parquet(f"{rejects}/undecodable")
         split.rejects.write.mode("append").parquet(f"{rejects}/key")
-        return written.get["n"]
     finally:
         frames.unpersist()
 

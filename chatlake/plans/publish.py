@@ -114,8 +114,9 @@ def write_topic_records(records: DataFrame, sink: str, fmt: str = "archive",
 
     Kafka honours the explicit `partition` column, so one key always lands
     on one partition whatever the client's own hash. The archive keeps the
-    same columns, clustered by (topic, partition); offsets are the sink's
-    business and are not invented here.
+    same columns in one folder per topic; each task writes the rows it has, so
+    neither a busy partition nor their number limits the write. Offsets are
+    the sink's business and are not invented here.
     """
     if fmt == "kafka":
         writer = records.write.format("kafka").option("kafka.bootstrap.servers", sink)
@@ -123,8 +124,7 @@ def write_topic_records(records: DataFrame, sink: str, fmt: str = "archive",
             writer = writer.option(k, val)
         writer.save()
         return
-    (records.repartition("topic", "partition").write.mode("append")
-     .partitionBy("topic").parquet(sink))
+    records.write.mode("append").partitionBy("topic").parquet(sink)
 
 
 def read_topic_records(spark, sink: str) -> DataFrame:

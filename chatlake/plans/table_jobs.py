@@ -117,6 +117,27 @@ def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, table)
 
 
+def ensure_table(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """The chat table in the catalog, created with its database if absent and
+    filled with the rows of earlier loads; read back by name.
+
+    A table that holds rows already is used as it is, and one with other
+    columns is refused. Rows with an empty partition value go to rejects.
+    Without a `name`, the table gets a new database of its own.
+    """
+    d, _ = _inputs(spark, data_dir)
+    location = new_location(spark, "chat-catalog")
+    name = name or f"raw_{location.rsplit('-', 1)[1]}.chat_messages"
+    tables.ensure_table(spark, name, schemas.CHAT_TABLE, schemas.CHAT_TABLE_PARTITIONS, location,
+                        {"declared_key": ",".join(schemas.CHAT_TABLE_KEY), "key_enforced": "false"})
+    if spark.table(name).isEmpty():
+        split = tables.split_declared_key(d.landed_chat, not_null=[], not_empty=schemas.CHAT_TABLE_PARTITIONS,
+                                          source=name)
+        split.rejects.write.mode("append").parquet(new_location(spark, "catalog-rejects"))
+        tables.append_by_name(split.rows, name, schemas.CHAT_TABLE_PARTITIONS)
+    return spark.table(name).select(*schemas.CHAT_TABLE.fieldNames())
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A landed chat table read back with its declared schema."""
     d, _ = _inputs(spark, data_dir)

@@ -59,12 +59,14 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_mixed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chat records of every schema version read into the latest version."""
+    """Chat records of every schema version read into the latest version; a
+    field that a record's own version lacks takes its declared default."""
     d, reg = _inputs(spark, data_dir)
     latest = reg.latest(schemas.subject_of(schemas.CHAT_TOPIC))
     reader = reg.spark_type(latest)
     chat = d.topic_log.filter(F.col("topic") == schemas.CHAT_TOPIC)
-    frames = wire.decode_values(chat, reg, {schemas.CHAT_TOPIC: ("record", reader)})
+    frames = wire.decode_values(chat, reg, {schemas.CHAT_TOPIC: ("record", reader)},
+                                reader_schemas={schemas.CHAT_TOPIC: latest})
     return (frames.filter(F.col("decode_error").isNull())
             .select("partition", "offset", "schema_id", "record.*"))
 
@@ -107,7 +109,9 @@ def processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record key and its target partition for records of every topic."""
     d, reg = _inputs(spark, data_dir)
-    return audit.partition_keys(wire.all_frames(d.topic_log, reg), TOPIC_PARTITIONS)
+    frames = wire.all_frames(d.topic_log, reg, keep=("topic", "partition", "offset"),
+                             fields=("broadcaster_user_id", "stream_id"))
+    return audit.partition_keys(frames, TOPIC_PARTITIONS)
 
 
 def project_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +200,8 @@ def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
     d, reg = _inputs(spark, data_dir)
-    return audit.publish_lags(wire.all_frames(d.topic_log, reg, keep=("topic", "partition", "offset", "timestamp")))
+    return audit.publish_lags(wire.all_frames(d.topic_log, reg, keep=("topic", "partition", "offset", "timestamp"),
+                                              fields=("timestamp",)))
 
 
 def publish_lag_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from chatlake.functions.times import parse_event_time
@@ -39,18 +40,20 @@ class KeySplit(NamedTuple):
     rejects: DataFrame
 
 
+def key_reason(not_null: list[str], not_empty: list[str], record: str = "") -> Column:
+    """Why a row fails a declared key (NULL when it passes); the columns are
+    read from the struct column `record` if one is named."""
+    at = f"{record}." if record else ""
+    checks = [(F.col(at + c).isNull(), f"{c} is null") for c in not_null]
+    checks += [(F.col(at + c) == "", f"{c} is empty") for c in not_empty]
+    return F.coalesce(*[F.when(failed, F.lit(why)) for failed, why in checks])
+
+
 def split_declared_key(df: DataFrame, not_null: list[str], not_empty: list[str], source: str) -> KeySplit:
     """Apply a declared, unenforced key: repeated keys are all kept, but rows
     with a NULL key column, or an empty partition column, go to rejects with
     a reason."""
-    reason: Column | None = None
-    for c in not_null:
-        cond = F.col(c).isNull()
-        reason = F.when(cond, F.lit(f"{c} is null")) if reason is None else reason.when(cond, F.lit(f"{c} is null"))
-    for c in not_empty:
-        cond = F.col(c) == ""
-        reason = F.when(cond, F.lit(f"{c} is empty")) if reason is None else reason.when(cond, F.lit(f"{c} is empty"))
-    staged = df.withColumn("_reason", reason)
+    staged = df.withColumn("_reason", key_reason(not_null, not_empty))
     rows = staged.filter(F.col("_reason").isNull()).drop("_reason")
     rejects = (staged.filter(F.col("_reason").isNotNull())
                .select(F.lit(source).alias("source"), F.col("_reason").alias("reason"),
@@ -87,6 +90,16 @@ def append(df: DataFrame, location: str, partition_by: list[str], options: dict[
      .options(**(options or PARQUET_OPTIONS)).parquet(location))
 
 
+def row_count(spark: SparkSession, location: str, schema: T.StructType) -> int:
+    """Rows of a table, from its files' footers; 0 when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(location).count()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+
+
 @contextmanager
 def _session_conf(spark: SparkSession, key: str, value: str):
     old = spark.conf.get(key, None)
@@ -100,10 +113,10 @@ def _session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
-def clustered_append(df: DataFrame, location: str, partition_by: list[str],
-                     target_file_bytes: int = BATCH_TARGET_FILE_BYTES) -> None:
-    """Append with rows clustered by partition value first, so each
-    partition is written by as few tasks (files) as possible.
+@contextmanager
+def clustered(df: DataFrame, partition_by: list[str], target_file_bytes: int = BATCH_TARGET_FILE_BYTES):
+    """Rows clustered by partition value, to be written inside the `with`
+    block, so each partition is written by as few tasks (files) as possible.
 
     The rebalance hint shuffles on the partition columns, so every
     partition value lands in one task (one file), and lets adaptive
@@ -115,7 +128,20 @@ def clustered_append(df: DataFrame, location: str, partition_by: list[str],
     spark = df.sparkSession
     with _session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_file_bytes)), \
             _session_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", str(WRITE_MIN_PARTITION_BYTES)):
-        append(df.hint("rebalance", *partition_by), location, partition_by)
+        yield df.hint("rebalance", *partition_by)
+
+
+def clustered_append(df: DataFrame, location: str, partition_by: list[str],
+                     target_file_bytes: int = BATCH_TARGET_FILE_BYTES) -> None:
+    """Append rows, clustered by partition value, to the table at `location`."""
+    with clustered(df, partition_by, target_file_bytes) as rows:
+        append(rows, location, partition_by)
+
+
+def append_by_name(df: DataFrame, name: str, partition_by: list[str]) -> None:
+    """Append rows, clustered by partition value, to a catalog table."""
+    with clustered(df.select(*df.sparkSession.table(name).columns), partition_by) as rows:
+        rows.write.insertInto(name)
 
 
 def file_stats(spark: SparkSession, location: str, schema: T.StructType, partition_by: list[str]) -> DataFrame:
@@ -133,8 +159,9 @@ def reload_partitions(df: DataFrame, location: str, partition_by: list[str]) ->
     Dynamic partition overwrite: a rerun with the same rows gives the same
     table, so reloads are idempotent.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).options(**PARQUET_OPTIONS).parquet(location))
+    with clustered(df, partition_by) as rows:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).options(**PARQUET_OPTIONS).parquet(location))
 
 
 def new_version(location_root: str) -> str:

@@ -1,9 +1,13 @@
-"""Time texts and schema ids at the edge of what is accepted. The values are made up for the test."""
+"""Time texts, envelopes, schemas and schema ids at the edge of what is accepted. The values are made up for the test."""
 
 from pyspark.sql import functions as F
 
+from chatlake import schemas
+from chatlake.functions.json_fields import member, text
 from chatlake.functions.times import parse_event_time
-from chatlake.operators.wire import UNKNOWN_SCHEMA, frame_error
+from chatlake.operators import avro_codec
+from chatlake.operators.normalize import with_envelope
+from chatlake.operators.wire import UNKNOWN_SCHEMA, SchemaRegistry, decode_values, frame_error
 
 
 def test_line_break_after_a_time_is_refused(spark):
@@ -14,3 +18,31 @@ def test_line_break_after_a_time_is_refused(spark):
 def test_schema_id_beyond_the_column_is_unknown():
     assert frame_error(bytes([0, 255, 255, 255, 255, 1]), {1}) == (UNKNOWN_SCHEMA, None)
     assert frame_error(bytes([0, 0, 0, 0, 99, 1]), {1}) == (UNKNOWN_SCHEMA, 99)
+
+
+def test_envelope_may_repeat_a_key(spark):
+    texts = {'{"a": 1}': "1", ' {"a": 1} \n': "1", '{"a": 1, "a": 2}': "2", '{"a": 1': None, "": None, "null": None, None: None}
+    rows = with_envelope(spark.createDataFrame([(t,) for t in texts], "envelope string"))
+    assert dict(rows.select("envelope", text(member(F.col("_v"), "$.a"))).collect()) == texts
+
+
+def test_missing_reader_fields_take_their_defaults(spark):
+    old = '{"type": "record", "name": "R", "fields": [{"name": "a", "type": "string"}]}'
+    new = old[:-2] + ', {"name": "tier", "type": "string", "default": "basic"}, {"name": "b", "type": ["null", "int"], "default": null}]}'
+    # The third schema, of another subject, is malformed on purpose.
+    broken = '{"type": "record", "name": "Other", "fields": [{"name": "x"'
+    subject = schemas.subject_of(schemas.CHAT_TOPIC)
+    registry = SchemaRegistry(((1, subject, 1, old), (2, subject, 2, new), (3, "other-value", 1, broken)))
+    values = [bytes([0, 0, 0, 0, 1, 2]) + b"x", bytes([0, 0, 0, 0, 2, 2]) + b"y" + bytes([6]) + b"pro" + bytes([2, 14])]
+    frames = spark.createDataFrame([(schemas.CHAT_TOPIC, v) for v in values], "topic string, value binary")
+    rows = decode_values(frames, registry, {schemas.CHAT_TOPIC: ("r", registry.spark_type(2))}, keep=("topic",),
+                         reader_schemas={schemas.CHAT_TOPIC: 2})
+    assert sorted(tuple(r) for r in rows.select("r.*").collect()) == [("x", "basic", None), ("y", "pro", 7)]
+
+
+def test_type_from_a_later_schema_is_read_whole():
+    user = '{"type": "record", "name": "User", "fields": [{"name": "id", "type": "Id"}]}'
+    holder = '{"type": "record", "name": "Holder", "fields": [{"name": "user", "type": "User"}]}'
+    ident = '{"type": "record", "name": "Id", "fields": [{"name": "text", "type": "string"}]}'
+    parsed = avro_codec.parse_registry({1: user, 2: holder, 3: ident})
+    assert avro_codec.decode_body(avro_codec.reader_for(parsed[2]), b"\x02a", 0) == {"user": {"id": {"text": "a"}}}
