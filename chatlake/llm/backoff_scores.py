@@ -1,9 +1,10 @@
-"""Scoring documents by how likely their word pairs are in the rest of the corpus.
+"""Scoring documents by how likely their words are, after the two before them, in the rest of the corpus.
 
-A stupid-backoff model needs counts, not training: a word after another scores the
-pair's count over the first word's, or if the pair is unseen a fixed discount times
-the word's share of all words. Counts leave out the document that is being scored,
-or else each of its pairs would be known.
+A stupid-backoff model needs counts, not training: a word after two others scores the
+triple's count over that of the pair before it. If the triple is unseen, it scores a
+fixed discount times the same for the pair, and if that is unseen too, the discount
+again times the word's share of all words. Counts leave out the document that is being
+scored, or else each of its n-grams would be known.
 
 Documents are worked on in portions. Each portion becomes one compact row (its
 words as numbers into its own vocabulary), and asks for its distinct n-grams in
@@ -29,10 +30,12 @@ from chatlake.llm.words import mix, word_hashes
 
 _U = np.uint64
 DISCOUNT = 0.4
+#: Words in the longest n-grams.
+ORDER = 3
 #: Text bytes in a portion: the larger, the fewer n-grams are asked for more than once.
 PORTION_BYTES = 8 << 20
 #: Words that a hash range's counts come from, about.
-RANGE_WORDS = 3_000_000
+RANGE_WORDS = 2_000_000
 
 
 def _coded(batches: Iterator[pa.RecordBatch], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
@@ -50,26 +53,26 @@ def _coded(batches: Iterator[pa.RecordBatch], kind: pa.DataType) -> Iterator[pa.
         )
 
 
-def _pairs(codes: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's pair with the word before it, as one number, and whether it has one."""
-    inside = np.ones(len(codes), bool)
-    first = np.cumsum(sizes) - sizes
-    inside[first[sizes > 0]] = False
-    before = np.append(0, codes[:-1]).astype(np.int64)
-    return before * len(vocabulary) + codes, inside
-
-
-def _asked(row_codes: bytes, row_sizes: list[int], row_vocabulary: bytes) -> tuple[np.ndarray, ...]:
-    """A portion's decoded words, and its distinct n-grams by ascending hash with their counts."""
-    codes, vocabulary = _numbers(row_codes, 4).astype(np.int64), np.frombuffer(row_vocabulary, np.uint64)
-    sizes = np.array(row_sizes, np.int64)
-    pair, inside = _pairs(codes, sizes, vocabulary)
-    distinct, place, times = np.unique(pair[inside], return_inverse=True, return_counts=True)
+def _grams(codes: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each length up to ORDER, the number of the n-gram that ends at each position (-1 where the text has too few words before), and the n-grams' hashes."""
+    before = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     size = max(1, len(vocabulary))
-    hashes = np.concatenate([vocabulary, mix(mix(vocabulary[distinct // size]) + vocabulary[distinct % size])]) if len(distinct) else vocabulary
-    counts = np.concatenate([np.bincount(codes, minlength=len(vocabulary)), times])
-    order = np.argsort(hashes, kind="stable")
-    return codes, sizes, pair, inside, place, hashes, counts, order
+    places, hashes = [codes], [vocabulary]
+    for n in range(1, ORDER):
+        ends = np.flatnonzero(before >= n)
+        found, distinct = pd.factorize(places[-1][ends - 1] * size + codes[ends])
+        place = np.full(len(codes), -1)
+        place[ends] = found
+        places.append(place)
+        hashes.append(mix(mix(hashes[-1][distinct // size]) + vocabulary[distinct % size]))
+    return places, hashes
+
+
+def _asked(row_codes: bytes, row_sizes: list[int], row_vocabulary: bytes) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """A portion's text sizes, its n-grams by position and their hashes, and the order of all hashes."""
+    sizes = np.array(row_sizes, np.int64)
+    places, hashes = _grams(_numbers(row_codes, 4).astype(np.int64), sizes, np.frombuffer(row_vocabulary, np.uint64))
+    return sizes, places, hashes, np.argsort(np.concatenate(hashes), kind="stable")
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
@@ -85,8 +88,9 @@ def _requests(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Rec
     bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
     for batch in batches:
         for row in batch.to_pylist():
-            *_, hashes, counts, order = _asked(row["codes"], row["sizes"], row["vocabulary"])
-            hashes, counts = hashes[order], counts[order]
+            _, places, grams, order = _asked(row["codes"], row["sizes"], row["vocabulary"])
+            hashes = np.concatenate(grams)[order]
+            counts = np.concatenate([np.bincount(p[p >= 0], minlength=len(g)) for p, g in zip(places, grams)])[order]
             cuts = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
             used = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
             yield pa.RecordBatch.from_arrays(
@@ -121,38 +125,39 @@ def _own_counts(document: np.ndarray, items: np.ndarray, size: int) -> np.ndarra
 def _scores(portion: pa.Table, answers: pa.Table, words: int) -> pa.Table:
     """Each document's mean log score per word."""
     row = portion.to_pylist()[0]
-    codes, sizes, pair, inside, place, hashes, _, order = _asked(row["codes"], row["sizes"], row["vocabulary"])
+    sizes, places, grams, order = _asked(row["codes"], row["sizes"], row["vocabulary"])
     found = sorted(zip(answers.column("range").to_pylist(), answers.column("totals").to_pylist()))
-    totals = np.empty(len(hashes))
+    totals = np.empty(len(order))
     totals[order] = np.concatenate([_numbers(x, 8) for _, x in found] or [np.zeros(0)])
-    size = len(hashes) - (int(place.max()) + 1 if len(place) else 0)  # of the vocabulary
     document = np.repeat(np.arange(len(sizes)), sizes)
-    others = np.maximum(1.0, words - sizes[document])
-    own_words = _own_counts(document, codes, max(1, size))
-    single = totals[codes] - own_words if len(codes) else np.zeros(0)
-    # A word that no other document has counts as half an occurrence.
-    score = np.log(np.maximum(single, 0.5) / others)
-    backed = score + np.log(DISCOUNT)
-    pairs = np.zeros(len(codes))
-    pairs[inside] = totals[size + place] - _own_counts(document[inside], place, int(place.max()) + 1 if len(place) else 1)
-    context = np.append(1.0, single[:-1])
-    seen = inside & (pairs > 0)
-    score = np.where(seen, np.log(np.maximum(pairs, 1) / np.maximum(context, 1)), np.where(inside, backed, score))
-    sums = np.bincount(document, score, len(sizes)) if len(codes) else np.zeros(len(sizes))
-    known = np.bincount(document, seen, len(sizes)) if len(codes) else np.zeros(len(sizes))
+    known, at = [], 0
+    for n, (place, hashes) in enumerate(zip(places, grams)):
+        inside = place >= 0
+        others = np.zeros(len(place))
+        others[inside] = totals[at + place[inside]] - _own_counts(document[inside], place[inside], max(1, len(hashes)))
+        at += len(hashes)
+        if n:
+            seen = others > 0
+            score = np.where(seen, np.log(np.maximum(others, 1) / np.maximum(context, 1)), score + np.where(inside, np.log(DISCOUNT), 0))
+            known.append(np.bincount(document, seen, len(sizes)))
+        else:
+            # A word that no other document has counts as half an occurrence.
+            score = np.log(np.maximum(others, 0.5) / np.maximum(1.0, words - sizes[document]))
+        context = np.append(1.0, others[:-1])[: len(others)]
+    sums = np.bincount(document, score, len(sizes))
     return pa.table({
         "id": pa.array(row["ids"], portion.schema.field("ids").type.value_type), "n_words": pa.array(sizes),
-        "log_score": pa.array(np.where(sizes > 0, sums / np.maximum(sizes, 1), np.nan), mask=sizes == 0), "known_pairs": pa.array(known.astype(np.int64)),
+        "log_score": pa.array(np.where(sizes > 0, sums / np.maximum(sizes, 1), np.nan), mask=sizes == 0), "known_pairs": pa.array(known[0].astype(np.int64)),
     })
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score each text by a word-pair model of all other texts.
+    """Score each text by a model of all other texts, of words after the two before them.
 
     Returns for each row its id, `n_words`, `log_score` (the mean natural
     logarithm of its words' scores; higher is more usual) and `known_pairs`, the
     pairs that other rows have too. Letters A-Z count as lower case, words end at
-    white space, and pairs don't cross documents. A text without words has no score.
+    white space, and n-grams don't cross documents. A text without words has no score.
     Repeated rows are texts of their own; other columns are left out.
     """
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -88,5 +88,5 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How usual each document's word pairs are among all other documents."""
+    """How usual each document's words are, after the two before them, among all other documents."""
     return backoff_scores(_table(spark, folder, "documents"))
