@@ -23,39 +23,52 @@ from chatlake.llm.staging import rows_without, staged
 #: While the largest source is passed once, no other is passed more often than this.
 MAX_REPEATS = 1.25
 SEQUENCE_TOKENS, END_ID = 2048, 0
+#: The column that numbers a stage's rows.
+ROW = "_row"
 
 
 def _vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy with a number for each row, as ids may be missing or repeated. Stored, so that the numbers stay the same each time they are read."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted to the labelled ones, takes for bad."""
-    trees = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return rows_without(docs, quality_scores(docs, trees).where("score < 0.5"))
+    rows = _numbered(docs)
+    trees = fit_quality(rows, spark.read.parquet(f"{folder}/labels.parquet"))
+    return rows_without(rows, quality_scores(rows, trees, id_col=ROW).where("score < 0.5"), ROW).drop(ROW)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text. Repeated rows of a kept document stay for the next stage."""
-    return rows_without(docs, exact_copies(docs).where("doc_id <> keep_id"))
+    """Keep one row of each text, that with the largest id. A missing text is not the same as an empty one."""
+    rows = _numbered(docs)
+    key = F.struct("doc_id", ROW)
+    copies = exact_copies(rows.where("text IS NOT NULL").select(key.alias("key"), "text"), id_col="key").where("NOT kept").select(f"key.{ROW}")
+    absent = rows.where("text IS NULL").select(key.alias("key"))
+    last = absent.agg(F.max("key").alias("last")).select(F.col(f"last.{ROW}").alias("last"))
+    absent = absent.select(f"key.{ROW}").join(F.broadcast(last), F.col(ROW) != F.col("last")).select(ROW)
+    return rows_without(rows, copies.union(absent), ROW).drop(ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates (five-word shingles, 80 % alike)."""
-    return rows_without(docs, linked_texts(docs).where("doc_id <> component_id"))
+    """Keep the row with the smallest id of each group of near duplicates (five-word shingles, 80 % alike); one without an id only if all are."""
+    rows = _numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    linked = linked_texts(rows.select(key.alias("key"), "text"), id_col="key")
+    return rows_without(rows, linked.where(f"key.{ROW} <> component_id.{ROW}").select(f"key.{ROW}"), ROW).drop(ROW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, so that sources weigh more evenly. Every document stays."""
-    uses = mix_sources(token_counts(docs, _vocabulary()), max_repeats=MAX_REPEATS)
-    again = uses.where("id IS NOT NULL").groupBy("id").agg(F.count("*").alias("uses")).where("uses > 1")
-    rows = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
-    # Of a document with repeated rows, each row is used in its share.
-    times = again.join(rows.withColumnRenamed("doc_id", "id"), "id", "left").select(
-        F.col("id").alias("doc_id"), F.greatest(F.lit(1), F.floor(F.col("uses") / F.coalesce("rows", F.lit(1)))).cast("int").alias("times")
-    ).where("times > 1")
+    rows = _numbered(docs)
+    uses = mix_sources(token_counts(rows, _vocabulary(), id_col=ROW), max_repeats=MAX_REPEATS)
+    times = uses.groupBy(F.col("id").alias(ROW)).agg(F.count("*").cast("int").alias("times")).where("times > 1")
     repeated = F.explode(F.sequence(F.lit(1), F.coalesce("times", F.lit(1))))
-    return docs.join(times, "doc_id", "left").withColumn("use", repeated).select(docs.columns)
+    return rows.join(times, ROW, "left").withColumn("use", repeated).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -35,3 +35,32 @@ def test_odd_rows(spark, tmp_path):
         spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{n}/labels.parquet")
         found = corpus_pipeline.run(spark, f"{tmp_path}/{n}").collect()
         assert {r.doc_id for r in found} == ({2, None, 3} if data else set())
+
+
+def test_rows_count_one_by_one_whatever_their_ids(spark):
+    # Texts made up for the test; the last two are near copies of each other.
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, "x"), (1, "y"), (2, "x"), (3, "twice"), (3, "twice"), (None, "unnamed"), (None, "unnamed"), (None, f"{long} a"), (4, f"{long} b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    once = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(map(tuple, once.where("doc_id IS NOT NULL").collect())) == [(1, "y"), (2, "x"), (3, "twice"), (4, f"{long} b")]
+    assert sorted(r.text for r in once.where("doc_id IS NULL").collect()) == ["unnamed", f"{long} a"]
+    far = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(r.text for r in far) == ["twice", "unnamed", f"{long} b", "x", "y"]
+
+
+def test_bad_texts_without_an_id_are_dropped(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    bad = docs.join(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 0"), "doc_id", "left_semi")
+    unnamed = bad.withColumn("doc_id", F.lit(None).cast("long"))
+    kept = corpus_pipeline.keep_good_quality(spark, docs.unionByName(unnamed), folder)
+    assert kept.where("doc_id IS NULL").count() <= 0.1 * bad.count()
+
+
+def test_small_sources_are_repeated_without_ids_too(spark):
+    # Made up: 200 documents of a large source, 20 of a small one.
+    rows = [(i, "five words of some text", "large") for i in range(200)] + [(None, "five words of some text", "small")] * 20
+    uses = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").groupBy("source").count()
+    found = {r.source: r["count"] for r in uses.collect()}
+    assert found["large"] == 200 and found["small"] > 20
