@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.exact_copies import exact_copies
+from chatlake.llm.jobs import MAX_REPEATS
 from chatlake.llm.ngram_join import linked_texts
 from chatlake.llm.pattern_packing import pack_documents
 from chatlake.llm.quality import fit_quality, quality_scores
 from chatlake.llm.source_mixing import mix_sources, token_counts
 from chatlake.llm.staging import rows_without, staged
 
-#: While the largest source is passed once, no other is passed more often than this.
-MAX_REPEATS = 1.25
 SEQUENCE_TOKENS, END_ID = 2048, 0
 #: The column that numbers a stage's rows.
 ROW = "_row"

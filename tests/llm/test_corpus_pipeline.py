@@ -63,4 +63,4 @@ def test_small_sources_are_repeated_without_ids_too(spark):
     rows = [(i, "five words of some text", "large") for i in range(200)] + [(None, "five words of some text", "small")] * 20
     uses = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").groupBy("source").count()
     found = {r.source: r["count"] for r in uses.collect()}
-    assert found["large"] == 200 and found["small"] > 20
+    assert found["large"] == 200 and found["small"] == 80
