@@ -29,7 +29,7 @@ from chatlake.session import new_location
 MAGIC = b"IDSHARD1"
 #: Documents in the shard, start of the index, dictionary SHA-256, magic.
 TAIL = struct.Struct("<QQ32s8s")
-#: The dictionary is trained on the first ids of this many of the table's first documents. A poor sample costs space, not correctness.
+#: The dictionary is trained on a run of ids from each of about this many documents, from anywhere in the table. A poor sample costs space, not correctness.
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 1024, 32 << 10
 #: Token ids in one Arrow batch read back.
 BATCH_IDS = 4 << 20
@@ -41,15 +41,20 @@ def storage(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _samples(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
-    encoder = shared_encoder(vocabulary)
+    encoder, random = shared_encoder(vocabulary), np.random.default_rng(TaskContext.get().partitionId())
     for batch in portions(batches, "text"):
         ids, at = encoder.encode(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([pa.array([ids[a : min(b, a + SAMPLE_IDS)].astype("<u4").tobytes() for a, b in zip(at, at[1:])], pa.binary())], ["ids"])
+        starts = random.integers(at[:-1], np.maximum(at[:-1], at[1:] - SAMPLE_IDS), endpoint=True)
+        yield pa.RecordBatch.from_arrays([pa.array([ids[a : min(b, a + SAMPLE_IDS)].astype("<u4").tobytes() for a, b in zip(starts, at[1:])], pa.binary())], ["ids"])
 
 
 def train_dictionary(texts: DataFrame, vocabulary: str) -> bytes:
     """A zstandard dictionary for serialised ids; empty where the sample is too small for one."""
-    rows = map_text(texts.select("text").limit(SAMPLE_DOCUMENTS), partial(_samples, vocabulary=vocabulary), "ids binary").collect()
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, texts.count()))
+    # The row's number counts too, so that rows with one id, or none, are not all picked together.
+    place = F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(1 << 40))
+    picked = texts.withColumn("place", place).where(F.col("place") < int(share * (1 << 40))).select("text")
+    rows = map_text(picked, partial(_samples, vocabulary=vocabulary), "ids binary").collect()
     samples = [bytes(r.ids) for r in rows if len(r.ids) >= 8]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

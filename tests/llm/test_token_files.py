@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chatlake.llm import token_files as tf
@@ -37,3 +38,15 @@ def test_single_document_access_and_odd_rows(spark):
             tf.Shard(f"{folder}/{row.file}", b"another")
     assert sum(r.documents for r in shards.collect()) == 4
     assert tf.token_file_round_trip(docs.limit(0), VOCABULARY, 2).collect() == []
+
+
+def test_dictionary_learns_from_the_whole_table_and_whole_texts(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(tf, "SAMPLE_DOCUMENTS", 50)
+    monkeypatch.setattr(tf.zstandard, "train_dictionary", lambda size, found: samples.extend(found) or tf.zstandard.ZstdCompressionDict(b""))
+    start = F.when(F.col("id") < 200, F.repeat(F.lit("early "), 1100)).otherwise(F.repeat(F.lit("late "), 1100))
+    tf.train_dictionary(spark.range(0, 400, 1, 4).select("id", F.concat(start, F.repeat(F.lit("end "), 1100)).alias("text")), VOCABULARY)
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    wanted = {tokenizer.encode(f"{w} {w} {w}", add_special_tokens=False).ids[-1] for w in ("early", "late", "end")}
+    assert 20 < len(samples) < 100
+    assert wanted <= set(np.frombuffer(b"".join(samples), "<u4").tolist())
