@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.backoff_scores import backoff_scores
 from chatlake.llm.exact_copies import exact_copies
+from chatlake.llm.filter_audit import audit_filters
 from chatlake.llm.ngram_join import linked_texts
 from chatlake.llm.pattern_packing import pack_documents
 from chatlake.llm.payload_archive import read_archive, write_archive
@@ -90,3 +91,8 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How usual each document's words are, after the two before them, among all other documents."""
     return backoff_scores(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order of applying them, to see which ones are redundant or cost good documents."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
