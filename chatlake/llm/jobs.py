@@ -16,6 +16,7 @@ from chatlake.llm.payload_archive import read_archive, write_archive
 from chatlake.llm.quality import fit_quality, quality_scores
 from chatlake.llm.source_mixing import mix_sources, token_counts
 from chatlake.llm.token_files import token_file_round_trip
+from chatlake.llm.vector_caps import linked_vectors
 from chatlake.session import new_location
 
 
@@ -96,3 +97,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove in every order of applying them, to see which ones are redundant or cost good documents."""
     return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that are so close that one of each is enough."""
+    return linked_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
