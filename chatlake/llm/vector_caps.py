@@ -91,9 +91,9 @@ def fitting_codes(dims: int, vectors: int, cosine: float) -> list[CapCode]:
     other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
     near = cosine * first + np.sqrt(1 - cosine**2) * other
     while True:
+        if codewords <= TAKEN:  # so few directions don't tell vectors apart: one cap holds all
+            return [CapCode(dims, 1, 1, 0)]
         codes = [CapCode(dims, blocks, codewords, seed) for seed in range(CODES)]
-        if codewords <= TAKEN:  # every vector takes every codeword
-            return codes
         missed = np.ones(TRIALS, bool)
         for code in codes:
             both = np.sort(np.concatenate([code.filters(first), code.filters(near)], 1), 1)
