@@ -13,6 +13,7 @@ from chatlake.llm.filter_audit import audit_filters
 from chatlake.llm.ngram_join import linked_texts
 from chatlake.llm.pattern_packing import pack_documents
 from chatlake.llm.payload_archive import read_archive, write_archive
+from chatlake.llm.phrase_mining import collocations
 from chatlake.llm.quality import fit_quality, quality_scores
 from chatlake.llm.source_mixing import mix_sources, token_counts
 from chatlake.llm.token_files import token_file_round_trip
@@ -102,3 +103,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label that are so close that one of each is enough."""
     return linked_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together, such as names and set expressions."""
+    return collocations(_table(spark, folder, "documents"))
