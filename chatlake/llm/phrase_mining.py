@@ -6,7 +6,10 @@ them counts the proposals and their border: phrases that weren't proposed, but w
 two shorter parts were. If none of the border turns out frequent, nothing can have
 been missed. Otherwise another pass counts the phrases that have come into reach, and
 so on until the result is closed. The sample only decides how much is counted and in
-how many passes; every count is exact and over all documents.
+how many passes; every count is over all documents.
+
+These passes count hashes. A last one spells out the phrases that came out frequent
+and counts them again by their text, so two phrases with one hash do no harm.
 
 Proposals reach the tasks as maps with a bit for each hash range. Their size is
 fixed: in a corpus with very many frequent phrases they let more phrases through to be
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -29,7 +33,9 @@ from chatlake.llm.words import ASCII_LOWER, hash_spans, mix, utf8, word_spans
 
 _U = np.uint64
 #: Text bytes whose phrases are counted together before they are shuffled.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
+#: Phrases spelled out at once.
+SPELLED = 1 << 16
 #: Share of the documents in the sample, and the part of the expected count at which it proposes a phrase.
 SAMPLE_SHARE, LOWERED = 0.25, 0.5
 #: Bits in a map of phrases, as a power of two.
@@ -60,49 +66,75 @@ def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.string(), count, [None, pa.py_buffer(upto[:: 2 * words - 1].astype(np.int32)), pa.py_buffer(letters)])
 
 
-def _phrases(batches: Iterator[pa.RecordBatch], sizes: range, reached: list[np.ndarray | None], before: list[np.ndarray | None]) -> Iterator[pa.RecordBatch]:
-    """Counts of a portion's phrases, for each number of words in `sizes`.
+class _Portion:
+    """The words of some texts, and hashes of their phrases of growing size."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.data, offsets = utf8(batch.column("text"))
+        ended = PIECE_END[self.data]
+        self.starts, self.ends, first = word_spans(np.where(ended, np.uint8(0x20), self.data), offsets)
+        self.row = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(first))
+        self.languages = batch.column("lang")
+        codes, names = pd.factorize(self.languages.to_pandas())
+        named = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in names], _U)
+        self.words = mix(hash_spans(self.data, self.starts, self.ends, fold_case=True) + named[codes[self.row]])
+        # Words of one piece of one text have the same number.
+        self.piece = (np.cumsum(ended, dtype=np.int32)[self.starts] if len(self.starts) else np.zeros(0, np.int32)) + self.row
+
+    def runs(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each number of words: where phrases start, and the hashes of all runs of that size and of one word less."""
+        runs = shorter = self.words
+        for size in range(1, longest + 1):
+            if size > 1:
+                shorter, runs = runs, mix(runs[:-1] * _U(0x9E3779B97F4A7C15) + self.words[size - 1 :])
+            if not len(runs):
+                return
+            yield size, np.flatnonzero(self.piece[size - 1 :] == self.piece[: len(runs)]), runs, shorter
+
+
+Maps = list[np.ndarray | None]
+
+
+def _counted(batches: Iterator[pa.RecordBatch], sizes: range, reached: Maps, before: Maps) -> Iterator[pa.RecordBatch]:
+    """Counts of each portion's phrases by their hashes, for each number of words in `sizes`.
 
     A phrase of several words counts if `reached` holds its two shorter parts,
     unless `before` holds both, too. No map holds everything, or in `before` nothing.
     """
     for batch in portions(batches, "text", PORTION_BYTES):
-        data, offsets = utf8(batch.column("text"))
-        ended = PIECE_END[data]
-        starts, ends, first = word_spans(np.where(ended, np.uint8(0x20), data), offsets)
-        row = np.repeat(np.arange(batch.num_rows), np.diff(first))
-        codes, languages = pd.factorize(batch.column("lang").to_pandas())
-        named = np.array([mix(np.frombuffer(np.uint64(len(x)).tobytes() + x.encode().ljust(-(-len(x.encode()) // 8) * 8), np.uint64)).sum(dtype=_U) for x in languages], _U)
-        words = mix(hash_spans(data, starts, ends, fold_case=True) + named[codes[row]])
-        piece = np.append(0, np.cumsum(ended))[starts] + row
-        runs = words
-        for size in range(1, sizes.stop):
-            if size > 1:
-                shorter, runs = runs, mix(runs[:-1] * _U(0x9E3779B97F4A7C15) + words[size - 1 :])
-            if size not in sizes or not len(runs):
+        for size, at, runs, shorter in _Portion(batch).runs(sizes.stop - 1):
+            if size not in sizes:
                 continue
-            at = np.flatnonzero((piece[size - 1 :] == piece[: len(runs)]) & (row[size - 1 :] == row[: len(runs)]))
             if size > 1 and reached[size - 1] is not None:
-                at = at[_held(reached[size - 1], shorter[at]) & _held(reached[size - 1], shorter[at + 1])]
+                held = _held(reached[size - 1], shorter)
+                at = at[held[at] & held[at + 1]]
             if size > 1 and before[size - 1] is not None:
-                at = at[~(_held(before[size - 1], shorter[at]) & _held(before[size - 1], shorter[at + 1]))]
+                held = _held(before[size - 1], shorter)
+                at = at[~(held[at] & held[at + 1])]
+            which, hashes = pd.factorize(runs[at])
+            counts = np.bincount(which, minlength=len(hashes))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), size, np.int8)), pa.array(hashes.view(np.int64)), pa.array(counts)], ["size", "hash", "n"])
+
+
+def _named(batches: Iterator[pa.RecordBatch], frequent: Maps) -> Iterator[pa.RecordBatch]:
+    """Each portion's phrases that the maps hold, spelled out, with their counts; and as phrases of no words, its languages' words."""
+    columns = ["lang", "size", "phrase", "n"]
+    for batch in portions(batches, "text", PORTION_BYTES):
+        portion = _Portion(batch)
+        words = pd.Series(np.bincount(portion.row, minlength=batch.num_rows)).groupby(batch.column("lang").to_pandas()).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(words.index, pa.string()), pa.array([0] * len(words), pa.int32()), pa.array([""] * len(words)), pa.array(words.to_numpy())], columns)
+        for size, at, runs, _ in portion.runs(len(frequent) - 1):
+            at = at[_held(frequent[size], runs)[at]]
             which, hashes = pd.factorize(runs[at])
             place = np.empty(len(hashes), np.int64)
             place[which[::-1]] = at[::-1]
             counts = np.bincount(which, minlength=len(hashes))
-            for low in range(0, len(place), 1 << 17):
-                some = place[low : low + (1 << 17)]
+            for low in range(0, len(place), SPELLED):
+                some = place[low : low + SPELLED]
                 span = some[:, None] + np.arange(size)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("lang").take(pa.array(row[some])), pa.array(np.full(len(some), size, np.int32)), _spelled(data, starts[span], ends[span]),
-                        pa.array(hashes[low : low + (1 << 17)].view(np.int64)), pa.array(counts[low : low + (1 << 17)]),
-                    ],
-                    ["lang", "size", "phrase", "hash", "n"],
-                )
-
-
-_COUNTED = "lang string, size int, phrase string, hash long, n long"
+                phrases = _spelled(portion.data, portion.starts[span], portion.ends[span])
+                languages = portion.languages.take(pa.array(portion.row[some]))
+                yield pa.RecordBatch.from_arrays([languages, pa.array(np.full(len(some), size, np.int32)), phrases, pa.array(counts[low : low + SPELLED])], columns)
 
 
 def _map_of(phrases: DataFrame) -> np.ndarray:
@@ -116,35 +148,31 @@ def _map_of(phrases: DataFrame) -> np.ndarray:
     return found
 
 
-def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to `longest` words that occur `least` times in a language, and all languages' words.
+def frequent_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
+    """All phrases of up to `longest` words that occur `least` times in a language: `lang`, `size`, `phrase` and `n`.
 
-    `texts` has `lang` and `text`, neither null. Returns `lang`, `size`, `phrase`, `hash`
-    and `n` of the phrases, and `lang` and `words` (occurrences) of the languages.
+    `texts` has `lang` and `text`, neither null. A row of size 0 has all words of its language.
     """
-    lengths = range(1, longest)
-    nothing = [None] * longest
-    sample = texts.sample(SAMPLE_SHARE, seed=1)
-    counted = map_text(sample, partial(_phrases, sizes=lengths, reached=nothing, before=nothing), _COUNTED)
-    proposed = staged(counted.groupBy("size", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= max(1, least * SAMPLE_SHARE * LOWERED)), "proposed-phrases")
-    reached = [None, *(_map_of(proposed.where(F.col("size") == size)) for size in lengths)]
-
-    def count(sizes: range, reached: list, before: list) -> DataFrame:
-        found = map_text(texts, partial(_phrases, sizes=sizes, reached=reached, before=before), _COUNTED)
-        return found.groupBy("lang", "size", "phrase").agg(F.first("hash").alias("hash"), F.sum("n").alias("n"))
-
-    # Rare words count in their language's total, too.
-    counts = count(range(1, longest + 1), reached, nothing).where((F.col("n") >= least) | (F.col("size") == 1))
-    counts = staged(counts, "phrase-counts")
-    words = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("words"))
-    frequent = new = counts.where(F.col("n") >= least)
+    def count(docs: DataFrame, sizes: range, reached: Maps, before: Maps, least: float) -> list[np.ndarray]:
+        """Maps of the phrases that are frequent, by size; by hash, so that some others may be among them."""
+        found = map_text(docs, partial(_counted, sizes=sizes, reached=reached, before=before), "size tinyint, hash long, n long")
+        kept = staged(found.groupBy("size", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).drop("n"), "frequent-phrases")
+        return [_map_of(kept.where(F.col("size") == size)) for size in range(1, longest + 1)]
+
+    nothing: Maps = [None] * longest
+    proposed = count(texts.sample(SAMPLE_SHARE, seed=1), range(1, longest), nothing, nothing, max(1, least * SAMPLE_SHARE * LOWERED))
+    reached, before, sizes = [None, *proposed[:-1]], nothing, range(1, longest + 1)
+    frequent = [np.zeros_like(found) for found in proposed]
     while True:
-        before, reached = reached, [None, *(found | _map_of(new.where(F.col("size") == size)) for size, found in zip(lengths, reached[1:]))]
-        grown = [size + 1 for size in lengths if (reached[size] != before[size]).any()]
+        frequent = [a | b for a, b in zip(frequent, count(texts, sizes, reached, before, least))]
+        before, reached = reached, [None, *(a | b for a, b in zip(reached[1:], frequent))]
+        grown = [size + 1 for size in range(1, longest) if (reached[size] != before[size]).any()]
         if not grown:
-            return frequent, words
-        new = staged(count(range(min(grown), longest + 1), reached, before).where(F.col("n") >= least), "phrase-counts")
-        frequent = frequent.unionByName(new)
+            break
+        sizes = range(min(grown), longest + 1)
+    # Spelled out, phrases with one hash are told apart, and the counts are exact.
+    named = map_text(texts, partial(_named, frequent=[None, *frequent]), "lang string, size int, phrase string, n long")
+    return staged(named.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0)), "phrase-counts")
 
 
 def _words(first: Column, count: Column) -> Column:
@@ -168,8 +196,9 @@ def collocations(
     empty, a null language is `und`. Other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    frequent, totals = frequent_phrases(texts, least, longest)
-    known = frequent.select("lang", "phrase", "n")
+    frequent = frequent_phrases(texts, least, longest)
+    totals = frequent.where("size = 0").select("lang", F.col("n").alias("words"))
+    known = frequent.where("size > 0").select("lang", "phrase", "n")
     candidates = frequent.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 
     cuts = candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
