@@ -18,7 +18,7 @@ from chatlake.operators import wire
 from chatlake.session import new_location, pin_utc
 from chatlake.sinks import tables
 from chatlake.sources.tables import DataFolder, read_landed
-from chatlake.sources.topics import replay_disorder, stream_path, stream_topic
+from chatlake.sources.topics import ARCHIVE, replay_disorder, stream_path, stream_topic, stream_topic_tail
 from chatlake.streaming import jobs
 from chatlake.streaming.runner import AVAILABLE_NOW, changelog_sink, file_sink, read_latest, run_to_end
 
@@ -96,6 +96,39 @@ def ingest_chat_dedup(spark: SparkSession, data_dir: str, trigger: dict | None =
     return read_landed(spark, f"{root}/table", schemas.CHAT_DEDUP_TABLE)
 
 
+def ingest_chat_live(spark: SparkSession, topic_log: str, subjects: DataFrame, table_name: str, location: str,
+                     fmt: str = ARCHIVE, trigger: dict | None = None, replay_clock: str | None = None,
+                     delay: str | None = None) -> DataFrame:
+    """Chat that arrives from now on, appended to a catalog table with one copy
+    per record per minute window; the table read by name.
+
+    The first start creates the database and the table if absent, and skips
+    what the topic (a folder, or the brokers with `fmt` "kafka") already holds.
+    A later start with the same table and `location` goes on from the saved
+    position: a stop neither loses nor repeats rows, and without new ones a start
+    adds nothing. `location` holds the table's files, the position and the
+    rejected records.
+
+    `trigger` says how often to commit; without one, the job stops at the end of
+    what is present. Windows are on the processing time, or on the topic time
+    with `replay_clock` "topic_time". Then the watermark waits as long as the
+    archive's files step back in time, unless `delay` is given, and a row that
+    comes later still makes the job fail.
+    """
+    pin_utc(spark)
+    root = location.rstrip("/")
+    tables.ensure_table(spark, table_name, schemas.CHAT_DEDUP_TABLE, schemas.CHAT_STREAM_PARTITIONS, f"{root}/table",
+                        {"declared_key": ",".join(schemas.CHAT_STREAM_KEY), "key_enforced": "false"})
+    disorder = replay_disorder(spark, topic_log) if replay_clock and not delay else 0
+    tail = stream_topic_tail(spark, topic_log, schemas.CHAT_TOPIC, f"{root}/start-offsets", fmt)
+    qs = jobs.ingest_chat_dedup(tail, wire.SchemaRegistry.from_table(subjects), f"{root}/table", f"{root}/rejects",
+                                f"{root}/checkpoint", trigger or AVAILABLE_NOW, replay_clock=replay_clock,
+                                delay=delay or f"{5 + disorder} seconds", table_name=table_name)
+    run_to_end(*qs, refuse_late=True)
+    spark.catalog.refreshTable(table_name)
+    return spark.table(table_name).select(*schemas.CHAT_DEDUP_TABLE.fieldNames())
+
+
 def dedup_in_window(spark: SparkSession, data_dir: str, trigger: dict | None = None,
                     location: str | None = None, batch_bytes: int = MICRO_BATCH_BYTES,
                     delay: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from chatlake.functions.times import parse_event_time, processing_time
 from chatlake.operators import wire
 from chatlake.operators.audit import census_measures
 from chatlake.sinks.tables import PARQUET_OPTIONS, STREAM_TARGET_FILE_BYTES
-from chatlake.streaming.runner import changelog_sink, file_sink
+from chatlake.streaming.runner import changelog_sink, file_sink, table_sink
 
 # 14 fields of a chat record that decide whether two records are copies.
 RECORD_FIELDS = schemas.CHAT_FIELDS + ["timestamp"]
@@ -69,22 +69,30 @@ def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.repartition(n, *columns)
 
 
+def landing_sink(rows: DataFrame, table: str, checkpoint: str, trigger: dict, table_name: str | None = None) -> StreamingQuery:
+    """Append rows by (broadcaster, stream) to the folder `table`, or to the catalog table `table_name`."""
+    rows = clustered(rows, schemas.CHAT_STREAM_PARTITIONS)
+    options = {**PARQUET_OPTIONS, "maxRecordsPerFile": str(STREAM_ROWS_PER_FILE)}
+    if table_name:
+        return table_sink(rows, table_name, checkpoint, trigger, schemas.CHAT_STREAM_PARTITIONS, options)
+    return file_sink(rows, table, checkpoint, trigger, schemas.CHAT_STREAM_PARTITIONS, options)
+
+
 def landing_stream_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(*schemas.CHAT_FIELDS, F.col("timestamp").alias("source_timestamp"),
                           processing_time().alias("processing_time"))
 
 
 def ingest_chat_stream(topic_stream: DataFrame, registry: wire.SchemaRegistry, table: str, rejects: str,
-                       checkpoint: str, trigger: dict) -> list[StreamingQuery]:
+                       checkpoint: str, trigger: dict, table_name: str | None = None) -> list[StreamingQuery]:
     """Continuously append decoded chat records into the stream table,
     partitioned by (broadcaster, stream); bad values and key failures go to
     the rejects sink. Restarting from the checkpoint neither loses nor
-    repeats rows."""
+    repeats rows. The table is the folder `table`, or the catalog table
+    `table_name`."""
     frames = decoded_chat_stream(topic_stream, registry)
     good = _with_landing(frames).filter(F.col("_key_reason").isNull())
-    main = file_sink(clustered(landing_stream_rows(good), schemas.CHAT_STREAM_PARTITIONS), table,
-                     f"{checkpoint}/table", trigger, schemas.CHAT_STREAM_PARTITIONS,
-                     {**PARQUET_OPTIONS, "maxRecordsPerFile": str(STREAM_ROWS_PER_FILE)})
+    main = landing_sink(landing_stream_rows(good), table, f"{checkpoint}/table", trigger, table_name)
     side = file_sink(_rejects(frames), rejects, f"{checkpoint}/rejects", trigger)
     return [main, side]
 
@@ -116,7 +124,8 @@ def dedup_in_window(decoded: DataFrame, window: str = "1 minute", delay: str = "
 
 def ingest_chat_dedup(topic_stream: DataFrame, registry: wire.SchemaRegistry, table: str, rejects: str,
                       checkpoint: str, trigger: dict, replay_clock: str | None = "topic_time",
-                      window: str = "1 minute", delay: str = "5 seconds") -> list[StreamingQuery]:
+                      window: str = "1 minute", delay: str = "5 seconds",
+                      table_name: str | None = None) -> list[StreamingQuery]:
     """Continuously append chat records, one copy of each identical record
     per one-minute window, into the stream table with `window_start`.
 
@@ -137,9 +146,7 @@ def ingest_chat_dedup(topic_stream: DataFrame, registry: wire.SchemaRegistry, ta
         *schemas.CHAT_FIELDS, F.col("timestamp").alias("source_timestamp"),
         processing_time().alias("processing_time"),
         F.col("w.start").cast("timestamp_ntz").alias("window_start"))
-    main = file_sink(clustered(good, schemas.CHAT_STREAM_PARTITIONS), table, f"{checkpoint}/table", trigger,
-                     schemas.CHAT_STREAM_PARTITIONS,
-                     {**PARQUET_OPTIONS, "maxRecordsPerFile": str(STREAM_ROWS_PER_FILE)})
+    main = landing_sink(good, table, f"{checkpoint}/table", trigger, table_name)
     failed = frames.select("decode_error", "topic", "partition", "offset", F.col("timestamp").alias("topic_time"),
                            "key", "value", "chat.*")
     failed = (failed.withColumn("reason", F.coalesce("decode_error", stream_key_reason()))

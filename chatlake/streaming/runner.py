@@ -32,6 +32,21 @@ def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict,
     return writer.start(path)
 
 
+def table_sink(df: DataFrame, name: str, checkpoint: str, trigger: dict, partition_by: list[str],
+               options: dict[str, str] | None = None) -> StreamingQuery:
+    """Append a stream to an existing catalog table of Parquet files.
+
+    The table keeps the same commit log as `file_sink`: readers see each
+    micro-batch exactly once, and files of an attempt that failed are never
+    listed. So only streams may write to it: rows that a batch job appends are
+    not in the log and stay unseen."""
+    writer = (df.writeStream.format("parquet").outputMode("append").partitionBy(*partition_by)
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    return writer.toTable(name)
+
+
 def changelog_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict,
                    output_mode: str = "update", name: str | None = None) -> StreamingQuery:
     """Keep the rows an update-mode aggregation emits, one folder per
