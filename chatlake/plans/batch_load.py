@@ -20,6 +20,7 @@ from chatlake import schemas
 from chatlake.functions.times import event_date
 from chatlake.operators import audit, wire
 from chatlake.sinks import tables
+from chatlake.sinks.erasure import without_chatters
 
 
 @dataclass
@@ -75,9 +76,11 @@ def load_chat_batch(
     table: str,
     rejects: str,
     table_name: str | None = None,
+    erased: DataFrame | None = None,
 ) -> LoadResult:
     """Load the chat topic into the batch table at `table` (appending).
 
+    Rows of chatters in `erased` (`erasure.erased_chatters`) are left out.
     Undecodable values go to `<rejects>/undecodable`, rows failing the key
     check to `<rejects>/key`. Nothing is created or written when no record
     has a stream id.
@@ -102,7 +105,9 @@ def load_chat_batch(
                                 {"declared_key": ",".join(schemas.CHAT_TABLE_KEY), "key_enforced": "false"})
         split = chat_key_split(chat_landing_rows(loadable))
         before = tables.row_count(spark, table, schemas.CHAT_TABLE)
-        tables.clustered_append(split.rows.drop("_offset"), table, schemas.CHAT_TABLE_PARTITIONS)
+        rows = split.rows.drop("_offset")
+        rows = rows if erased is None else without_chatters(rows, erased)
+        tables.clustered_append(rows, table, schemas.CHAT_TABLE_PARTITIONS)
         result.landed = tables.row_count(spark, table, schemas.CHAT_TABLE)
         result.appended = result.landed - before
         if table_name:

@@ -10,7 +10,7 @@ from chatlake import schemas
 from chatlake.operators import audience, reports, wire
 from chatlake.plans import batch_load
 from chatlake.session import new_location, pin_utc
-from chatlake.sinks import tables
+from chatlake.sinks import erasure, tables
 from chatlake.sources.tables import DataFolder, read_landed
 
 
@@ -138,6 +138,21 @@ def ensure_table(spark: SparkSession, data_dir: str, name: str | None = None) ->
     return spark.table(name).select(*schemas.CHAT_TABLE.fieldNames())
 
 
+#: Chatters to erase unless others are given.
+ERASED_CHATTERS = ("30418826", "12990321")
+
+
+def erase_chatters(spark: SparkSession, data_dir: str, chatter_ids: tuple[str, ...] = ERASED_CHATTERS) -> DataFrame:
+    """The chat table after erasing some chatters from the rows of earlier
+    loads and loading the topic again, which doesn't bring them back."""
+    d, reg = _inputs(spark, data_dir)
+    table, log = _existing_chat_table(spark, d, "chat-messages"), new_location(spark, "erased-chatters")
+    erasure.erase_chatters(spark, table, spark.createDataFrame([(i,) for i in chatter_ids], "chatter_user_id string"), log)
+    batch_load.load_chat_batch(spark, d.topic_log, reg, table, new_location(spark, "load-rejects"),
+                               erased=erasure.erased_chatters(spark, log))
+    return read_landed(spark, table)
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A landed chat table read back with its declared schema."""
     d, _ = _inputs(spark, data_dir)
