@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.staging import map_text, portions, staged
 from chatlake.llm.tokens import shared_encoder
+from chatlake.operators.lookup import broadcast_if_small
 
 #: Partner lengths tried in patterns of three and four pieces.
 PARTNERS = 24
@@ -28,6 +29,8 @@ PARTNERS = 24
 FIT_STEPS = 400
 #: Shares of the fitted repeats that are tried.
 SHARES = (1, 0.9, 0.75, 0.5, 0)
+#: Counts by length and task that are sent to every task; with more, pieces are shuffled to theirs.
+COUNTS_SENT = 1_000_000
 #: Token ids in one Arrow batch of pieces.
 BATCH_IDS = 8 << 20
 
@@ -226,7 +229,8 @@ def pack_documents(
     counts = np.zeros(capacity + 1, np.int64)
     for row in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect():  # at most `capacity` rows
         counts[row.length] = row.n
-    ranked = pieces.join(before, ["length", "task"]).select("id", "piece", "start", "length", "facts", (F.col("nth") + F.col("before")).alias("rank"))
+    # Unless there are very many tasks, the ids stay where they are.
+    ranked = pieces.join(broadcast_if_small(before, COUNTS_SENT), ["length", "task"]).select("id", "piece", "start", "length", "facts", (F.col("nth") + F.col("before")).alias("rank"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema.fields if f.name != "rank")
     placed = map_text(ranked, partial(_placed, at=places(plan_sequences(counts), capacity)), f"{schema}, sequence_id long, offset long")
     return placed.select(

@@ -64,3 +64,14 @@ def test_small_sources_are_repeated_without_ids_too(spark):
     uses = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").groupBy("source").count()
     found = {r.source: r["count"] for r in uses.collect()}
     assert found["large"] == 200 and found["small"] == 80
+
+
+def test_columns_of_any_name_come_through(spark):
+    # Made up: names that the stages might use for themselves.
+    rows = [(i, f"five words of text {i % 7}", "large" if i % 9 else "small", i, -i, f"x{i}", i * 2.0) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, times long, use long, _row string, `a row.` double")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, folder)
+        assert found.columns == docs.columns
+        assert set(map(tuple, found.collect())) <= set(rows)
