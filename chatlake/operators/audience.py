@@ -52,7 +52,7 @@ def audience_overlap(chat: DataFrame, min_shared: int = 2, block: int = PAIR_BLO
                     (F.col("shared") / union).cast("double").alias("jaccard")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
     `nodes` has column `node`; `edges` has `src`, `dst` (undirected). Min-label
@@ -68,7 +68,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label"))
         merged = labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
@@ -81,7 +81,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def audience_communities(chat: DataFrame, min_shared: int = 2) -> DataFrame:
