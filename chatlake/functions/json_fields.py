@@ -11,9 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
+#: Follows an envelope when it is parsed, to show that the JSON value ends where the text does.
+_END = "end of envelope"
+
+
 def parse_envelope(text: Column) -> Column:
-    """Envelope text as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Envelope text as a VARIANT; NULL when it is not one valid JSON value.
+
+    The JSON parser stops after the first value and ignores what follows. So the
+    text is parsed as the first of two array elements, and counts only if the
+    second one is the mark put behind it.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    # A lambda's variable is computed once, however often it is used.
+    whole = F.transform(F.array(parsed), lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(whole, F.lit(0))
 
 
 def member(v: Column, path: str) -> Column:

@@ -178,18 +178,20 @@ def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_events(spark, data_dir)
 
 
-def publish_events_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def publish_events_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                          location: str | None = None) -> DataFrame:
     """`publish_events` run continuously over the feed read as a stream.
 
     The live-stream and schema tables are static inputs. Records and rejects
     each go through a checkpointed file sink, so a restart neither repeats
     nor loses records. Runs to the end of the present feed and returns the
-    published records."""
+    published records. Called again with the same `location`, which holds the
+    position and the output, it goes on from there; without one, it starts afresh."""
     d = _data(spark, data_dir)
     registry = SchemaRegistry.from_table(d.schema_subjects)
     stream = spark.readStream.schema(schemas.EVENT_FEED).parquet(stream_path(d.path("event_feed")))
     out = publish.publish_events(stream, d.live_streams, registry)
-    root = new_location(spark, "publish-stream")
+    root = location.rstrip("/") if location else new_location(spark, "publish-stream")
     trig = trigger or AVAILABLE_NOW
     queries = [
         file_sink(out.records, f"{root}/records", f"{root}/checkpoint/records", trig),

@@ -195,13 +195,14 @@ def processing_clock(spark: SparkSession, data_dir: str, replay: bool = True,
 
 
 def messages_per_stream_minute(spark: SparkSession, data_dir: str, trigger: dict | None = None,
-                               location: str | None = None) -> DataFrame:
+                               location: str | None = None, delay: str | None = None) -> DataFrame:
     """Per-stream chat counts in one-minute windows of the publisher's time,
-    kept as a changelog of window rows; the latest row per window."""
+    kept as a changelog of window rows; the latest row per window. Rows that come
+    after their window closed make the run fail; `delay` as in `ingest_chat_dedup`."""
     d, root = _setup(spark, data_dir, "stream-minutes", location)
-    counts = jobs.stream_minute_counts(_decoded_stream(spark, d), _replay_delay(spark, d, APPEND_LAG_SECONDS))
+    counts = jobs.stream_minute_counts(_decoded_stream(spark, d), delay or _replay_delay(spark, d, APPEND_LAG_SECONDS))
     q = changelog_sink(counts, f"{root}/changes", f"{root}/checkpoint", trigger or AVAILABLE_NOW)
-    run_to_end(q)
+    run_to_end(q, refuse_late=True)
     schema = schemas.T.StructType.fromDDL(
         "stream_id string, window_start timestamp, messages bigint, records bigint")
     return read_latest(spark, f"{root}/changes", schema, ["stream_id", "window_start"])

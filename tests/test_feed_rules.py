@@ -10,7 +10,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from chatlake.functions.json_fields import is_object, parse_envelope
 from chatlake.operators import normalize
 from chatlake.operators.feed import late_arrivals
 
@@ -166,3 +168,12 @@ def test_late_arrivals_against_brute_force(spark, tmp_path):
         best = ts if best is None else max(best, ts)
     assert {(r.channel_id, r.rows, r.late_rows, r.max_delay_s) for r in got} == \
         {(k, v[0], v[1], v[2]) for k, v in per.items()}
+
+
+def test_envelope_is_one_whole_json_value(spark):
+    """Made-up envelopes: text behind the object makes it no JSON."""
+    texts = {'{"event": {}}': True, ' {"a": 1}\n ': True, '{"a": 1} xyz': False, '{"a": 1}{"b": 2}': False, '{"a": 1}, {"b": 2}': False, '{"a": 1}]': False,
+             '{"a": ': False, "": False, "  ": False, "[1]": False, None: False}
+    rows = spark.createDataFrame([(t,) for t in texts], "envelope string")
+    found = rows.select("envelope", is_object(parse_envelope(F.col("envelope"))).alias("ok")).collect()
+    assert {r.envelope: r.ok for r in found} == texts

@@ -10,7 +10,8 @@ from chatlake import schemas
 from chatlake.functions.keys import key_partition
 from chatlake.functions.times import receipt_timestamp
 from chatlake.operators import lookup, normalize, wire
-from chatlake.plans import publish
+from chatlake.plans import feed_jobs, publish
+from chatlake.session import new_location
 from chatlake.sources.tables import DataFolder
 from compare import plain
 
@@ -53,3 +54,11 @@ def test_published_records_round_trip(spark, sf001):
     routed_live = live.filter(F.col("kind").isin("chat", "notification", "update")).count()
     dropped = normalize.flatten_notification(live).rows.count() - notes.count()
     assert records.count() + out.rejects.count() + dropped == routed_live
+
+
+def test_restarted_stream_adds_nothing(spark, odd):
+    root = new_location(spark, "t-publish")
+    first = feed_jobs.publish_events_stream(spark, odd, location=root)
+    files = sorted(first.inputFiles())
+    assert first.count() == feed_jobs.publish_events(spark, odd).count()
+    assert sorted(feed_jobs.publish_events_stream(spark, odd, location=root).inputFiles()) == files

@@ -95,7 +95,7 @@ def test_components_on_a_long_chain(spark):
     ids = [f"n{i:04d}" for i in range(n)]
     nodes = spark.createDataFrame([(i,) for i in ids + ["x1", "x2"]], "node string")
     edges = spark.createDataFrame([(ids[i + 1], ids[i]) for i in range(n - 1)] + [("x2", "x1")], "src string, dst string")
-    got = {r.node: r.label for r in audience.connected_components(nodes, edges, max_rounds=40).collect()}
+    got = {r.node: r.label for r in audience.connected_components(nodes, edges).collect()}
     assert all(got[i] == "n0000" for i in ids) and got["x1"] == got["x2"] == "x1"
 
 
