@@ -261,24 +261,16 @@ def conformance(feed: DataFrame) -> DataFrame:
             .select("delivery_id", "received_at", "kind", "channel_id", reason.alias("reason"), "envelope"))
 
 
-def conform_records(feed: DataFrame, checked: DataFrame | None = None) -> DataFrame:
-    """Per routed raw event: accepted, or the first check it failed.
+def conform_records(checked: DataFrame) -> DataFrame:
+    """Per event of `conformance`: accepted, or the first check it failed.
 
-    One pass over the feed (or over `checked`, a persisted `conformance`);
-    a notification that `require_broadcaster` later drops still counts as
+    A notification that `require_broadcaster` later drops still counts as
     accepted here.
     """
-    checked = conformance(feed) if checked is None else checked
     return checked.select("delivery_id", "received_at", "kind",
                           F.col("reason").isNull().alias("accepted"), F.col("reason").alias("reject_reason"))
 
 
-def conform_rejects(feed: DataFrame, checked: DataFrame | None = None) -> DataFrame:
-    """The rejected events of `conform_records`, with reason and raw envelope."""
-    checked = conformance(feed) if checked is None else checked
-    return checked.filter(F.col("reason").isNotNull())
-
-
 def nested_values(feed: DataFrame) -> DataFrame:
     """Every routed event with its reject reason and its badges, resub
     details and content labels as typed nested values in their original
@@ -302,14 +294,9 @@ def nested_values(feed: DataFrame) -> DataFrame:
             ))
 
 
-def nested_fields(feed: DataFrame, staged: DataFrame | None = None) -> DataFrame:
-    """Badges, resub details and content labels of accepted events.
-
-    Pass a persisted `nested_values` as `staged` to filter it without the
-    field rules being pushed down into the scan's filter.
-    """
-    staged = nested_values(feed) if staged is None else staged
-    return staged.filter(F.col("reason").isNull()).drop("reason")
+def nested_fields(feed: DataFrame) -> DataFrame:
+    """Badges, resub details and content labels of accepted events."""
+    return nested_values(feed).filter(F.col("reason").isNull()).drop("reason")
 
 
 def require_broadcaster(notifications: DataFrame) -> DataFrame:

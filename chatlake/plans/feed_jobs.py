@@ -4,7 +4,6 @@ tables and returns its result as a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chatlake import schemas
@@ -53,71 +52,68 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.late_arrivals(_data(spark, data_dir).event_feed)
 
 
+def _landed_apart(spark: SparkSession, events: DataFrame, reason: str, label: str, only_rejected: list[str],
+                  only_accepted: list[str] | None = None, partition_by: list[str] | None = None) -> str:
+    """Write events in one pass to a table under the shared folder, in which
+    rejected ones (those with a `reason`) have a folder of their own.
+
+    Accepted events go without the columns `only_rejected`, such as the raw
+    envelope, and rejected ones without `only_accepted`. Returns the location."""
+    table, rejected = new_location(spark, label), F.col(reason).isNotNull()
+    apart = {c: F.when(rejected, F.col(c)) for c in only_rejected} | {c: F.when(~rejected, F.col(c)) for c in only_accepted or []}
+    (events.withColumn("rejected", rejected).withColumns(apart)
+     .write.mode("append").partitionBy("rejected", *(partition_by or [])).parquet(table))
+    return table
+
+
+def _accepted(spark: SparkSession, table: str, columns: DataFrame) -> DataFrame:
+    """The accepted events of a table written by `_landed_apart`."""
+    schema = schemas.T.StructType([*columns.schema.fields, schemas.T.StructField("rejected", schemas.T.BooleanType())])
+    return spark.read.schema(schema).parquet(table).where("NOT rejected").drop("rejected")
+
+
 def _keep_rejects(spark: SparkSession, out: normalize.Flattened, label: str) -> DataFrame:
-    """Land the accepted records and the rejected events (reason and raw
-    envelope) in their own tables under the shared folder, parsing each
-    envelope once; return the landed records."""
-    staged = out.staged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out.rejects.write.mode("append").parquet(new_location(spark, label))
-        records = new_location(spark, label.replace("rejects", "records"))
-        out.rows.write.mode("append").parquet(records)
-    finally:
-        staged.unpersist()
-    return spark.read.schema(out.rows.schema).parquet(records)
+    """Land flattened events, the rejected ones with reason and raw envelope; the accepted records read back."""
+    return _accepted(spark, _landed_apart(spark, out.staged, "reject_reason", label, ["envelope"]), out.rows)
 
 
 def flatten_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw chat events as chat records; rejected events kept with a reason."""
-    return _keep_rejects(spark, normalize.flatten_chat(_data(spark, data_dir).event_feed), "chat-rejects")
+    return _keep_rejects(spark, normalize.flatten_chat(_data(spark, data_dir).event_feed), "chat-records")
 
 
 def flatten_chat_null_as_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw chat events as chat records, explicit nulls read as absent."""
     out = normalize.flatten_chat(_data(spark, data_dir).event_feed, null_as_absent=True)
-    return _keep_rejects(spark, out, "chat-rejects")
+    return _keep_rejects(spark, out, "chat-records")
 
 
 def flatten_notification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw notifications as notification records; rejects kept with a reason."""
     out = normalize.flatten_notification(_data(spark, data_dir).event_feed)
-    return _keep_rejects(spark, out, "notification-rejects")
+    return _keep_rejects(spark, out, "notification-records")
 
 
 def flatten_channel_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw channel updates as update records; rejects kept with a reason."""
     out = normalize.flatten_channel_update(_data(spark, data_dir).event_feed)
-    return _keep_rejects(spark, out, "update-rejects")
+    return _keep_rejects(spark, out, "update-records")
 
 
 def nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Badges, resub details and labels of accepted events, as typed values,
     landed in a table under the shared folder and read back."""
     feed = _data(spark, data_dir).event_feed
-    staged = normalize.nested_values(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = normalize.nested_fields(feed, staged)
-        table = new_location(spark, "nested-fields")
-        out.write.mode("append").parquet(table)
-    finally:
-        staged.unpersist()
-    return spark.read.schema(out.schema).parquet(table)
+    table = _landed_apart(spark, normalize.nested_values(feed), "reason", "nested-fields", [])
+    return _accepted(spark, table, normalize.nested_fields(feed))
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per routed event: accepted, or the first failed check. The rejected
-    events go to a rejects table with their reason and raw envelope."""
-    feed = _data(spark, data_dir).event_feed
-    checked = normalize.conformance(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        normalize.conform_rejects(feed, checked).write.mode("append").parquet(new_location(spark, "conform-rejects"))
-        table = new_location(spark, "conformance")
-        normalize.conform_records(feed, checked).write.mode("append").parquet(table)
-    finally:
-        checked.unpersist()
-    return spark.read.schema(
-        "delivery_id string, received_at timestamp, kind string, accepted boolean, reject_reason string"
-    ).parquet(table)
+    events are kept with their reason and raw envelope."""
+    checked = normalize.conformance(_data(spark, data_dir).event_feed)
+    table = _landed_apart(spark, checked, "reason", "conformance", ["channel_id", "envelope"])
+    return normalize.conform_records(spark.read.schema(checked.schema).parquet(table))
 
 
 def require_broadcaster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,22 +150,13 @@ def attach_stream_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted events of live channels as keyed, framed Avro topic records.
 
-    Records go to a topic archive and rejected events to a rejects table
-    (both new locations under the shared folder); the result is the archive
-    read back."""
+    One write under the shared folder holds both the topic archive and the
+    rejected events; the result is the archive read back."""
     d = _data(spark, data_dir)
     outcome = publish.publish_outcome(d.event_feed, d.live_streams, SchemaRegistry.from_table(d.schema_subjects))
-    outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sink = new_location(spark, "topics")
-        publish.write_topic_records(
-            outcome.filter(F.col("reason").isNull()).select("topic", "key", "value", "partition"), sink)
-        (outcome.filter(F.col("reason").isNotNull())
-         .select("delivery_id", "received_at", "kind", "channel_id", "reason", "envelope")
-         .write.mode("append").parquet(new_location(spark, "publish-rejects")))
-    finally:
-        outcome.unpersist()
-    return publish.read_topic_records(spark, sink)
+    records, events = ["key", "value", "partition"], ["delivery_id", "received_at", "kind", "channel_id", "envelope"]
+    table = _landed_apart(spark, outcome, "reason", "topics", events, records, ["topic"])
+    return _accepted(spark, table, outcome.select("topic", *records))
 
 
 def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,8 +94,7 @@ def publish_events(feed: DataFrame, live_streams: DataFrame, registry: SchemaReg
 def publish_outcome(feed: DataFrame, live_streams: DataFrame, registry: SchemaRegistry,
                     partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Every routed, joined event with its encoded record or its reject
-    reason, from one encoding pass. Callers writing both records and rejects
-    persist this once and split it."""
+    reason, from one encoding pass."""
     staged = publish_frame(feed, live_streams, registry, partitions)
     encoded = encode_values(
         staged, registry,

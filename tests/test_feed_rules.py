@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.json_fields import is_object, parse_envelope
 from chatlake.operators import normalize
 from chatlake.operators.feed import late_arrivals
+from chatlake.plans import feed_jobs
 
 T0 = dt.datetime(2026, 4, 20, 12, 0, 0)
 
@@ -141,7 +142,7 @@ def test_notification_and_update_cells(spark):
 def test_conform_counts_match_flatten(spark, sf001):
     from chatlake.sources.tables import DataFolder
     f = DataFolder(spark, sf001).event_feed
-    conform = normalize.conform_records(f)
+    conform = normalize.conform_records(normalize.conformance(f))
     for kind, fn in [("chat", normalize.flatten_chat), ("notification", normalize.flatten_notification),
                      ("update", normalize.flatten_channel_update)]:
         accepted = conform.filter((conform.kind == kind) & conform.accepted).count()
@@ -177,3 +178,13 @@ def test_envelope_is_one_whole_json_value(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "envelope string")
     found = rows.select("envelope", is_object(parse_envelope(F.col("envelope"))).alias("ok")).collect()
     assert {r.envelope: r.ok for r in found} == texts
+
+
+def test_rejected_events_are_kept_apart_with_their_envelope(spark, odd):
+    feed = spark.read.parquet(f"{odd}/event_feed.parquet")
+    out = normalize.flatten_chat(feed)
+    table = spark.read.parquet(feed_jobs._landed_apart(spark, out.staged, "reject_reason", "t-apart", ["envelope"]))
+    accepted, rejected = table.where("NOT rejected"), table.where("rejected")
+    assert accepted.count() == out.rows.count() > 0 and accepted.where("envelope IS NOT NULL OR reject_reason IS NOT NULL").count() == 0
+    kept = lambda df, reason: sorted((r.delivery_id, r[reason], r.envelope or "") for r in df.collect())
+    assert kept(rejected, "reject_reason") == kept(out.rejects, "reason") != []
