@@ -184,7 +184,7 @@ def test_rejected_events_are_kept_apart_with_their_envelope(spark, odd):
     feed = spark.read.parquet(f"{odd}/event_feed.parquet")
     out = normalize.flatten_chat(feed)
     table = spark.read.parquet(feed_jobs._landed_apart(spark, out.staged, "reject_reason", "t-apart", ["envelope"]))
-    accepted, rejected = table.where("NOT rejected"), table.where("rejected")
+    accepted, rejected = table.where("rejected = 'false'"), table.where("rejected = 'true'")
     assert accepted.count() == out.rows.count() > 0 and accepted.where("envelope IS NOT NULL OR reject_reason IS NOT NULL").count() == 0
     kept = lambda df, reason: sorted((r.delivery_id, r[reason], r.envelope or "") for r in df.collect())
     assert kept(rejected, "reject_reason") == kept(out.rejects, "reason") != []
