@@ -20,6 +20,7 @@ from chatlake.sinks import tables
 from chatlake.sources.tables import DataFolder, read_landed
 from chatlake.sources.topics import ARCHIVE, replay_disorder, stream_path, stream_topic, stream_topic_tail
 from chatlake.streaming import jobs
+from chatlake.streaming.replay import ROWS_PER_RANGE, copy_in_time_order
 from chatlake.streaming.runner import AVAILABLE_NOW, changelog_sink, file_sink, read_latest, run_to_end
 
 # Commit intervals for continuous use: pass as `trigger` to run the ingest
@@ -42,9 +43,12 @@ def _topic_stream(spark: SparkSession, d: DataFolder, topic: str | None = None,
     return stream_topic(spark, d.path("topic_log"), topic, max_bytes_per_trigger=batch_bytes)
 
 
-def _replay_delay(spark: SparkSession, d: DataFolder, least: int = 5) -> str:
-    """Watermark delay with which a replay of the topic drops no row."""
-    return f"{least + replay_disorder(spark, d.path('topic_log'))} seconds"
+def _chat_replay(spark: SparkSession, d: DataFolder, root: str, batch_bytes: int = MICRO_BATCH_BYTES,
+                 rows_per_range: int = ROWS_PER_RANGE, least: int = 5) -> tuple[DataFrame, str]:
+    """The chat topic as a stream in time order, and the watermark delay with which it drops no row."""
+    ordered = copy_in_time_order(spark, d.path("topic_log"), schemas.CHAT_TOPIC, f"{root}/in-time-order", rows_per_range)
+    stream = stream_topic(spark, ordered, max_bytes_per_trigger=batch_bytes)
+    return stream, f"{least + replay_disorder(spark, ordered)} seconds"
 
 
 def scan_topic_resume(spark: SparkSession, data_dir: str, topic: str = schemas.CHAT_TOPIC,
@@ -79,19 +83,20 @@ def ingest_chat_stream(spark: SparkSession, data_dir: str, trigger: dict | None
 
 def ingest_chat_dedup(spark: SparkSession, data_dir: str, trigger: dict | None = None,
                       location: str | None = None, batch_bytes: int = MICRO_BATCH_BYTES,
-                      delay: str | None = None) -> DataFrame:
+                      delay: str | None = None, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Replay of the chat topic with one copy per record per minute window
     (the topic timestamp standing in for processing time); read back.
 
-    The watermark waits as long as the files present step back in time, so the
-    way they are dealt into micro-batches changes nothing. Give `delay` where
+    The topic is replayed in time order, range by range, and the watermark waits
+    for about one range: windows close during the replay, and the way files are
+    dealt into micro-batches changes nothing. Give `delay` where
     files with still older records will arrive after this run; such a file
     otherwise makes the next run fail instead of losing its rows unseen."""
     d, root = _setup(spark, data_dir, "chat-dedup", location)
     reg = wire.SchemaRegistry.from_table(d.schema_subjects)
-    qs = jobs.ingest_chat_dedup(_topic_stream(spark, d, batch_bytes=batch_bytes), reg, f"{root}/table", f"{root}/rejects",
-                                f"{root}/checkpoint", trigger or AVAILABLE_NOW,
-                                delay=delay or _replay_delay(spark, d))
+    stream, wait = _chat_replay(spark, d, root, batch_bytes, rows_per_range)
+    qs = jobs.ingest_chat_dedup(stream, reg, f"{root}/table", f"{root}/rejects", f"{root}/checkpoint",
+                                trigger or AVAILABLE_NOW, delay=delay or wait)
     run_to_end(*qs, refuse_late=True)
     return read_landed(spark, f"{root}/table", schemas.CHAT_DEDUP_TABLE)
 
@@ -131,13 +136,14 @@ def ingest_chat_live(spark: SparkSession, topic_log: str, subjects: DataFrame, t
 
 def dedup_in_window(spark: SparkSession, data_dir: str, trigger: dict | None = None,
                     location: str | None = None, batch_bytes: int = MICRO_BATCH_BYTES,
-                    delay: str | None = None) -> DataFrame:
-    """Distinct chat records per minute window with their copy counts; `delay`
-    as in `ingest_chat_dedup`."""
+                    delay: str | None = None, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Distinct chat records per minute window with their copy counts; order
+    and `delay` as in `ingest_chat_dedup`."""
     d, root = _setup(spark, data_dir, "window-copies", location)
     reg = wire.SchemaRegistry.from_table(d.schema_subjects)
-    q = jobs.start_window_copies(_topic_stream(spark, d, batch_bytes=batch_bytes), reg, f"{root}/changes",
-                                 f"{root}/checkpoint", trigger or AVAILABLE_NOW, delay=delay or _replay_delay(spark, d))
+    stream, wait = _chat_replay(spark, d, root, batch_bytes, rows_per_range)
+    q = jobs.start_window_copies(stream, reg, f"{root}/changes", f"{root}/checkpoint", trigger or AVAILABLE_NOW,
+                                 delay=delay or wait)
     run_to_end(q, refuse_late=True)
     schema = schemas.T.StructType(
         [schemas.T.StructField("window_start", schemas.T.TimestampType())]
@@ -154,7 +160,8 @@ def append_stream(spark: SparkSession, data_dir: str, trigger: dict | None = Non
     stream = spark.readStream.schema(schemas.CHAT_TABLE).parquet(stream_path(d.path("landed_chat")))
     split = tables.split_declared_key(stream, not_null=schemas.CHAT_STREAM_PARTITIONS,
                                       not_empty=schemas.CHAT_STREAM_PARTITIONS, source="append_stream")
-    rows = split.rows.select(*schemas.CHAT_FIELDS, "source_timestamp", processing_time().alias("processing_time"))
+    rows = split.rows.select(*schemas.CHAT_FIELDS, "source_timestamp", processing_time().alias("processing_time"),
+                             jobs.write_block(F.col("_metadata.row_index"), F.col("_metadata.file_path")))
     trig = trigger or AVAILABLE_NOW
     qs = [
         file_sink(jobs.clustered(rows, schemas.CHAT_STREAM_PARTITIONS), f"{root}/table",
@@ -165,9 +172,9 @@ def append_stream(spark: SparkSession, data_dir: str, trigger: dict | None = Non
     return read_landed(spark, f"{root}/table", schemas.CHAT_STREAM_TABLE)
 
 
-def _decoded_stream(spark: SparkSession, d: DataFolder) -> DataFrame:
+def _decoded_stream(spark: SparkSession, d: DataFolder, topic_stream: DataFrame | None = None) -> DataFrame:
     reg = wire.SchemaRegistry.from_table(d.schema_subjects)
-    frames = jobs.decoded_chat_stream(_topic_stream(spark, d), reg)
+    frames = jobs.decoded_chat_stream(_topic_stream(spark, d) if topic_stream is None else topic_stream, reg)
     return frames.filter(F.col("decode_error").isNull()).select(
         "partition", "offset", F.col("timestamp").alias("topic_time"), "chat.*")
 
@@ -198,9 +205,10 @@ def messages_per_stream_minute(spark: SparkSession, data_dir: str, trigger: dict
                                location: str | None = None, delay: str | None = None) -> DataFrame:
     """Per-stream chat counts in one-minute windows of the publisher's time,
     kept as a changelog of window rows; the latest row per window. Rows that come
-    after their window closed make the run fail; `delay` as in `ingest_chat_dedup`."""
+    after their window closed make the run fail; order and `delay` as in `ingest_chat_dedup`."""
     d, root = _setup(spark, data_dir, "stream-minutes", location)
-    counts = jobs.stream_minute_counts(_decoded_stream(spark, d), delay or _replay_delay(spark, d, APPEND_LAG_SECONDS))
+    stream, wait = _chat_replay(spark, d, root, least=APPEND_LAG_SECONDS)
+    counts = jobs.stream_minute_counts(_decoded_stream(spark, d, stream), delay or wait)
     q = changelog_sink(counts, f"{root}/changes", f"{root}/checkpoint", trigger or AVAILABLE_NOW)
     run_to_end(q, refuse_late=True)
     schema = schemas.T.StructType.fromDDL(

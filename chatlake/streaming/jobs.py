@@ -22,6 +22,8 @@ from chatlake.streaming.runner import changelog_sink, file_sink, table_sink
 RECORD_FIELDS = schemas.CHAT_FIELDS + ["timestamp"]
 # Rows per file in the stream tables, standing in for a byte target.
 STREAM_ROWS_PER_FILE = STREAM_TARGET_FILE_BYTES // 512
+# Neighbouring rows of the input that one task writes for a stream at most.
+ROWS_PER_BLOCK = 1_000_000
 
 
 def decoded_chat_stream(topic_stream: DataFrame, registry: wire.SchemaRegistry) -> DataFrame:
@@ -57,16 +59,26 @@ def _rejects(frames: DataFrame) -> DataFrame:
     return bad_frames.unionByName(bad_keys)
 
 
+def write_block(position: Column, *source: Column) -> Column:
+    """The block of the input that a row lies in, by its place there (a topic
+    offset, or a row number in the file `source`), for `clustered`."""
+    return F.struct(F.floor(position / ROWS_PER_BLOCK).alias("nth"), *source).alias("_block")
+
+
 def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of a micro-batch grouped by partition value before a partitioned
-    file sink, so each value is written by one task (one file).
+    file sink, so each value is written by few tasks (files).
+
+    Rows are also grouped by their `_block`, which is dropped. A value with few
+    rows in the micro-batch lies in one or two blocks; one with a large share of
+    it lies in many, and as many tasks write it.
 
     The partition count is given explicitly: adaptive execution would
     otherwise coalesce a small micro-batch into a single task that writes
     every partition folder alone.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *columns)
+    return df.repartition(n, *columns, "_block").drop("_block")
 
 
 def landing_sink(rows: DataFrame, table: str, checkpoint: str, trigger: dict, table_name: str | None = None) -> StreamingQuery:
@@ -80,7 +92,7 @@ def landing_sink(rows: DataFrame, table: str, checkpoint: str, trigger: dict, ta
 
 def landing_stream_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(*schemas.CHAT_FIELDS, F.col("timestamp").alias("source_timestamp"),
-                          processing_time().alias("processing_time"))
+                          processing_time().alias("processing_time"), write_block(F.col("offset")))
 
 
 def ingest_chat_stream(topic_stream: DataFrame, registry: wire.SchemaRegistry, table: str, rejects: str,
@@ -145,7 +157,7 @@ def ingest_chat_dedup(topic_stream: DataFrame, registry: wire.SchemaRegistry, ta
     good = unique.select(
         *schemas.CHAT_FIELDS, F.col("timestamp").alias("source_timestamp"),
         processing_time().alias("processing_time"),
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"))
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"), write_block(F.col("offset")))
     main = landing_sink(good, table, f"{checkpoint}/table", trigger, table_name)
     failed = frames.select("decode_error", "topic", "partition", "offset", F.col("timestamp").alias("topic_time"),
                            "key", "value", "chat.*")

@@ -12,9 +12,11 @@ from chatlake.operators import wire
 from chatlake.plans import stream_jobs
 from chatlake.session import new_location
 from chatlake.sources.tables import DataFolder
-from chatlake.sources.topics import replay_disorder
+from chatlake.sources.topics import replay_disorder, stream_topic
+from chatlake.streaming import jobs
 from chatlake.streaming.jobs import RECORD_FIELDS, stream_key_reason
-from chatlake.streaming.runner import LateRowsDropped
+from chatlake.streaming.replay import copy_in_time_order
+from chatlake.streaming.runner import AVAILABLE_NOW, LateRowsDropped, run_to_end
 from compare import plain
 
 
@@ -49,7 +51,7 @@ def _windows(spark, folder):
 
 def test_one_file_per_micro_batch_loses_nothing(spark, archive):
     want = _windows(spark, archive)
-    copies = stream_jobs.dedup_in_window(spark, archive, batch_bytes=1)
+    copies = stream_jobs.dedup_in_window(spark, archive, batch_bytes=1, rows_per_range=1000)
     assert _rows(copies, ["window_start", *RECORD_FIELDS, "copies"]) == _rows(want, ["window_start", *RECORD_FIELDS, "copies"])
     location = new_location(spark, "t-dedup")
     landed = stream_jobs.ingest_chat_dedup(spark, archive, location=location, batch_bytes=1)
@@ -82,6 +84,41 @@ def test_restart_takes_in_older_files_or_fails(spark, sf001, archive):
         stream_jobs.ingest_chat_dedup(spark, folder, location=hasty, delay="5 seconds")
 
 
+def test_windows_close_during_a_replay(spark, archive):
+    root, source = new_location(spark, "t-in-order"), f"{archive}/topic_log.parquet"
+    ordered = copy_in_time_order(spark, source, schemas.CHAT_TOPIC, root, rows_per_range=500)
+    log = spark.read.parquet(source)
+    columns = ["partition", "offset", "key", "value", "timestamp"]
+    assert _rows(spark.read.parquet(ordered), columns) == _rows(log, columns)
+    wait = replay_disorder(spark, ordered)
+    assert wait < replay_disorder(spark, source) / 2
+    d = DataFolder(spark, archive)
+    query = jobs.start_window_copies(stream_topic(spark, ordered, max_bytes_per_trigger=1), wire.SchemaRegistry.from_table(d.schema_subjects),
+                                     f"{root}/changes", f"{root}/position", AVAILABLE_NOW, delay=f"{wait + 5} seconds")
+    run_to_end(query, refuse_late=True)
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(kept) < _windows(spark, archive).count() * 0.8
+    # Nothing new: nothing is copied again.
+    copy_in_time_order(spark, source, schemas.CHAT_TOPIC, root, rows_per_range=500)
+    assert spark.read.parquet(ordered).count() == log.count()
+
+
+def test_several_tasks_write_one_hot_stream(spark, sf001, monkeypatch):
+    def files_and_rows(location):
+        rows = spark.read.parquet(f"{location}/table").groupBy("broadcaster_user_id", "stream_id")
+        return rows.agg(F.count_distinct("_metadata.file_path").alias("files"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).collect()
+
+    for job in (stream_jobs.ingest_chat_stream, stream_jobs.ingest_chat_dedup, stream_jobs.append_stream):
+        whole, spread = (new_location(spark, "t-hot") for _ in range(2))
+        monkeypatch.setattr(jobs, "ROWS_PER_BLOCK", 1_000_000)
+        job(spark, sf001, location=whole)
+        monkeypatch.setattr(jobs, "ROWS_PER_BLOCK", 20)
+        job(spark, sf001, location=spread)
+        one, many = files_and_rows(whole), files_and_rows(spread)
+        assert sum(r.n for r in one) == sum(r.n for r in many) and one[0].n == many[0].n
+        assert one[0].files == 1 < many[0].files
+
+
 def test_disorder_of_an_archive(spark, tmp_path, archive):
     log = DataFolder(spark, archive).topic_log
     first, last = log.agg(F.min("timestamp"), F.max("timestamp")).first()
