@@ -9,6 +9,7 @@ equal those of encoding each text whole.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain, repeat
 
@@ -55,14 +56,20 @@ def cut_points(data: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes text columns; special tokens' strings in a text are ordinary text."""
+    """Encodes text columns.
 
-    def __init__(self, vocabulary_file: str):
+    A special token's string in a text gets the special id, as the tokenizer does
+    by default; with `special_as_text` it is ordinary text.
+    """
+
+    def __init__(self, vocabulary_file: str, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(vocabulary_file)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
+        special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values() if not (special_as_text and t.special)]
+        self._special = re.compile(b"|".join(re.escape(t) for t in sorted(special, key=len, reverse=True))) if special else None
         self._forget()
 
     def _forget(self) -> None:
@@ -80,14 +87,25 @@ class TextEncoder:
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Flags the bytes at which a piece begins: each row, each special token and what follows it, and the cut points between."""
+        cut = cut_points(data)
+        spans = [m.span() for m in self._special.finditer(data)] if self._special else []
+        starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
+        within = np.searchsorted(offsets, starts, "right") == np.searchsorted(offsets, ends - 1, "right")
+        for a, b in zip(starts[within].tolist(), ends[within].tolist()):
+            cut[a + 1 : b] = False
+            cut[a] = True
+            cut[b : b + 1] = True
+        cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+        return cut
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids in one array, and the row offsets into it; null counts as empty."""
         data, offsets = utf8(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        cut = cut_points(data)
-        cut[offsets[:-1][offsets[:-1] < len(data)]] = True
-        starts = np.flatnonzero(cut)
+        starts = np.flatnonzero(self._cuts(data, offsets))
         ends = np.append(starts[1:], len(data))
         codes, keys = pd.factorize(hash_spans(data, starts, ends, fold_case=False))
         if len(self._slots) + len(keys) > REMEMBERED:
