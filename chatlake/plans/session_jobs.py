@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlake import schemas
-from chatlake.operators import history, sessions, wire
+from chatlake.operators import chatter_paths, history, keywords, sessions, wire
 from chatlake.plans import batch_load
 from chatlake.plans.topic_jobs import OPEN_STREAM_END
 from chatlake.session import new_location, pin_utc
@@ -29,6 +29,14 @@ def _folder(spark: SparkSession, data_dir: str) -> DataFolder:
     return DataFolder(spark, data_dir)
 
 
+def _decoded(d: DataFolder, topic: str) -> DataFrame:
+    """The readable notifications or channel updates of the topic log."""
+    record = {schemas.NOTIFICATION_TOPIC: schemas.NOTIFICATION_RECORD, schemas.UPDATE_TOPIC: schemas.UPDATE_RECORD}[topic]
+    registry = wire.SchemaRegistry.from_table(d.schema_subjects)
+    frames = wire.decode_values(d.topic_log.where(f"topic = '{topic}'"), registry, {topic: ("record", record)})
+    return frames.where("decode_error IS NULL").select("partition", "offset", "record.*")
+
+
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broadcaster and day, how much of the topic's chat the chat table
     lacks, to decide what to reload."""
@@ -62,12 +70,25 @@ def notice_stream_totals(spark: SparkSession, data_dir: str, open_end: str = OPE
     """Subscriptions, resubscriptions and gifts of each stream session, by the
     category being streamed at that time."""
     d = _folder(spark, data_dir)
-    records = {schemas.NOTIFICATION_TOPIC: ("record", schemas.NOTIFICATION_RECORD), schemas.UPDATE_TOPIC: ("record", schemas.UPDATE_RECORD)}
-    registry = wire.SchemaRegistry.from_table(d.schema_subjects)
+    versions = history.channel_state_history(_decoded(d, schemas.UPDATE_TOPIC))
+    return sessions.notice_stream_totals(_decoded(d, schemas.NOTIFICATION_TOPIC), versions, d.live_streams, open_end)
+
 
-    def decoded(topic: str) -> DataFrame:
-        frames = wire.decode_values(d.topic_log.where(f"topic = '{topic}'"), registry, {topic: records[topic]})
-        return frames.where("decode_error IS NULL").select("partition", "offset", "record.*")
+def chat_before_subscribing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how much each new subscriber had chatted in the channel
+    before, to see what leads viewers to subscribe."""
+    d = _folder(spark, data_dir)
+    return chatter_paths.chat_before_subscribing(_all_chat(d), _decoded(d, schemas.NOTIFICATION_TOPIC))
 
-    versions = history.channel_state_history(decoded(schemas.UPDATE_TOPIC))
-    return sessions.notice_stream_totals(decoded(schemas.NOTIFICATION_TOPIC), versions, d.live_streams, open_end)
+
+def audience_flow(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """To which channels a channel's chatters move on when its streams end, to
+    choose partners for raids and joint streams."""
+    d = _folder(spark, data_dir)
+    return chatter_paths.audience_flow(_all_chat(d), d.live_streams, minutes)
+
+
+def stream_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stream's chat was about: the ten words or emotes that set it apart."""
+    d = _folder(spark, data_dir)
+    return keywords.stream_keywords(_all_chat(d), d.live_streams)

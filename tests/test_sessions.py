@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
+import unicodedata
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from chatlake.functions.times import parse_event_time
-from chatlake.operators import ordering, sessions, wire
+from chatlake.operators import chatter_paths, keywords, ordering, sessions, wire
 from chatlake.plans import session_jobs, table_jobs, topic_jobs
 from chatlake.sources.tables import DataFolder
 from compare import assert_same
@@ -42,11 +46,44 @@ def con(spark, data):
 @pytest.mark.parametrize("job, sql", [
     (session_jobs.stream_session_chat_rate, sessions.SESSION_CHAT_RATE_SQL), (session_jobs.chat_highlights, sessions.CHAT_HIGHLIGHTS_SQL),
     (session_jobs.stream_transcripts, sessions.STREAM_TRANSCRIPTS_SQL), (session_jobs.notice_stream_totals, sessions.NOTICE_STREAM_TOTALS_SQL),
-    (session_jobs.landing_completeness, sessions.LANDING_COMPLETENESS_SQL)], ids=lambda x: getattr(x, "__name__", ""))
+    (session_jobs.landing_completeness, sessions.LANDING_COMPLETENESS_SQL),
+    (session_jobs.chat_before_subscribing, chatter_paths.CHAT_BEFORE_SUBSCRIBING_SQL),
+    (session_jobs.audience_flow, chatter_paths.AUDIENCE_FLOW_SQL)], ids=lambda x: getattr(x, "__name__", ""))
 def test_matches_reference_sql(spark, data, con, job, sql):
     assert_same(job(spark, data), con, sql)
 
 
+def test_keywords_match_plain_counting(spark, data, con):
+    said = con.execute("SELECT c.stream_id, chatter_user_id, message_text FROM chat c SEMI JOIN live_streams USING (stream_id) "
+                       "WHERE chatter_user_id IS NOT NULL AND message_text IS NOT NULL").fetchall()
+    assert _keywords(session_jobs.stream_keywords(spark, data)) == expected_keywords(said)
+
+
+def test_keywords_fold_case_and_composition(spark):
+    """Made-up lines with unusual spaces, capitals and accents."""
+    lines = [("s", "u1", "Cafe\u0301 ΟΔΟΣ\u3000İx a\u200bb"), ("s", "u2", "CAFÉ οδος\x85hi\u00a0hi"), ("s", "u1", "café"), ("t", "u1", "hi \x1c"), ("t", "u3", " "),
+             ("w", "u3", " \n"), ("t", None, "none"), ("t", "u2", None), ("unknown", "u2", "word")]
+    chat = spark.createDataFrame(lines * 2, "stream_id string, chatter_user_id string, message_text string")
+    found = _keywords(keywords.stream_keywords(chat, session(spark, *((s, "c", START, None) for s in "stw"))))
+    assert found == expected_keywords([r for r in lines if None not in r and r[0] != "unknown"])
+    assert ("s", 1, "café", 2) in {r[:4] for r in found}
+
+
+def _keywords(rows):
+    return {tuple(r) for r in rows.select("stream_id", "rank", "word", "users", "score").collect()}
+
+
+def expected_keywords(said):
+    users = {}
+    for stream, who, text in said:
+        for word in re.split(keywords.WHITE_SPACE, text):
+            if word:
+                users.setdefault(stream, {}).setdefault(unicodedata.normalize("NFC", word.lower()), set()).add(who)
+    streams = Counter(word for words in users.values() for word in words)
+    return {(stream, rank, word, len(words[word]), -score) for stream, words in users.items()
+            for rank, (score, word) in enumerate(sorted((-round(len(who) * math.log(len(users) / streams[w]), 6) + 0.0, w) for w, who in words.items())[:10], 1)}
+
+
 def session(spark, *rows):
     """Made-up sessions: (stream, channel, start, end)."""
     return spark.createDataFrame([(s, c, a, b, "first") for s, c, a, b in rows], "stream_id string, channel_id string, started_at timestamp, ended_at timestamp, category_id string")
