@@ -43,10 +43,15 @@ def _topic_stream(spark: SparkSession, d: DataFolder, topic: str | None = None,
     return stream_topic(spark, d.path("topic_log"), topic, max_bytes_per_trigger=batch_bytes)
 
 
-def _chat_replay(spark: SparkSession, d: DataFolder, root: str, batch_bytes: int = MICRO_BATCH_BYTES,
+def _chat_replay(spark: SparkSession, d: DataFolder, root: str, trigger: dict | None, batch_bytes: int = MICRO_BATCH_BYTES,
                  rows_per_range: int = ROWS_PER_RANGE, least: int = 5) -> tuple[DataFrame, str]:
-    """The chat topic as a stream in time order, and the watermark delay with which it drops no row."""
-    ordered = copy_in_time_order(spark, d.path("topic_log"), schemas.CHAT_TOPIC, f"{root}/in-time-order", rows_per_range)
+    """The chat topic as a stream in time order, and the watermark delay with which it drops no row.
+
+    With a `trigger`, the job may go on for as long as files arrive, so it reads the
+    topic itself, in the files' order. Keep to one of the two ways at a location."""
+    ordered = d.path("topic_log")
+    if not trigger:
+        ordered = copy_in_time_order(spark, ordered, schemas.CHAT_TOPIC, f"{root}/in-time-order", rows_per_range)
     stream = stream_topic(spark, ordered, max_bytes_per_trigger=batch_bytes)
     return stream, f"{least + replay_disorder(spark, ordered)} seconds"
 
@@ -94,7 +99,7 @@ def ingest_chat_dedup(spark: SparkSession, data_dir: str, trigger: dict | None =
     otherwise makes the next run fail instead of losing its rows unseen."""
     d, root = _setup(spark, data_dir, "chat-dedup", location)
     reg = wire.SchemaRegistry.from_table(d.schema_subjects)
-    stream, wait = _chat_replay(spark, d, root, batch_bytes, rows_per_range)
+    stream, wait = _chat_replay(spark, d, root, trigger, batch_bytes, rows_per_range)
     qs = jobs.ingest_chat_dedup(stream, reg, f"{root}/table", f"{root}/rejects", f"{root}/checkpoint",
                                 trigger or AVAILABLE_NOW, delay=delay or wait)
     run_to_end(*qs, refuse_late=True)
@@ -141,7 +146,7 @@ def dedup_in_window(spark: SparkSession, data_dir: str, trigger: dict | None = N
     and `delay` as in `ingest_chat_dedup`."""
     d, root = _setup(spark, data_dir, "window-copies", location)
     reg = wire.SchemaRegistry.from_table(d.schema_subjects)
-    stream, wait = _chat_replay(spark, d, root, batch_bytes, rows_per_range)
+    stream, wait = _chat_replay(spark, d, root, trigger, batch_bytes, rows_per_range)
     q = jobs.start_window_copies(stream, reg, f"{root}/changes", f"{root}/checkpoint", trigger or AVAILABLE_NOW,
                                  delay=delay or wait)
     run_to_end(q, refuse_late=True)
@@ -207,7 +212,7 @@ def messages_per_stream_minute(spark: SparkSession, data_dir: str, trigger: dict
     kept as a changelog of window rows; the latest row per window. Rows that come
     after their window closed make the run fail; order and `delay` as in `ingest_chat_dedup`."""
     d, root = _setup(spark, data_dir, "stream-minutes", location)
-    stream, wait = _chat_replay(spark, d, root, least=APPEND_LAG_SECONDS)
+    stream, wait = _chat_replay(spark, d, root, trigger, least=APPEND_LAG_SECONDS)
     counts = jobs.stream_minute_counts(_decoded_stream(spark, d, stream), delay or wait)
     q = changelog_sink(counts, f"{root}/changes", f"{root}/checkpoint", trigger or AVAILABLE_NOW)
     run_to_end(q, refuse_late=True)
