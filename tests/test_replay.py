@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -138,3 +139,10 @@ def test_second_run_at_a_location_adds_nothing(spark, sf001, job):
     location = new_location(spark, "t-again")
     first = job(spark, sf001, location=location).count()
     assert first > 0 and job(spark, sf001, location=location).count() == first
+
+
+def test_a_trigger_reads_the_topic_itself(spark, archive):
+    location = new_location(spark, "t-trigger")
+    rows = stream_jobs.dedup_in_window(spark, archive, trigger=AVAILABLE_NOW, location=location)
+    assert rows.count() == _windows(spark, archive).count()
+    assert not [f for f in os.listdir(location.removeprefix("file:")) if "order" in f]
