@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from chatlake.llm import tokens
 from chatlake.llm.tokens import TextEncoder
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -25,3 +26,13 @@ def test_special_tokens_in_texts(name, as_text):
     ids, offsets = TextEncoder(path, special_as_text=as_text).encode(pa.array(texts))
     for i, text in enumerate(texts):
         assert ids[offsets[i] : offsets[i + 1]].tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_equal_texts_are_encoded_once(monkeypatch):
+    encoder, seen = TextEncoder(os.path.join(FOLDER, "byte_bpe_50k.json")), []
+    monkeypatch.setattr(tokens, "cut_points", lambda data, cut=tokens.cut_points: seen.append(len(data)) or cut(data))
+    texts = ["one two", None, "one two", "", "three", None, "one two"]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert seen == [len("one twothree")]
+    alone = [encoder.encode(pa.array([text], pa.string()))[0].tolist() for text in texts]
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == alone
