@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chatlake import schemas
 from chatlake.functions.times import parse_event_time
 from chatlake.operators import wire
-from chatlake.plans import batch_load
+from chatlake.plans import batch_load, table_jobs
 from chatlake.session import new_location
 from chatlake.sinks import tables
 from chatlake.sources.tables import DataFolder, read_landed
@@ -161,3 +161,11 @@ def test_processing_time_clustered_write_and_side_loads(spark, sf001):
         notes.filter(F.col("notification.broadcaster_user_id") != "").count()
     assert table_jobs.load_channel_updates_batch(spark, sf001).count() == \
         updates.filter(F.col("update.broadcaster_user_id") != "").count()
+
+
+def test_merge_reads_earlier_loads_where_they_are(spark, odd, monkeypatch):
+    written = []
+    monkeypatch.setattr(tables, "append", lambda df, location, *a, f=tables.append: written.append(location) or f(df, location, *a))
+    merged = table_jobs.upsert_chat_by_key(spark, odd)
+    assert len(written) == 1
+    assert merged.count() == merged.select("broadcaster_user_id", "message_id").distinct().count() > 0
