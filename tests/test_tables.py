@@ -169,3 +169,34 @@ def test_merge_reads_earlier_loads_where_they_are(spark, odd, monkeypatch):
     merged = table_jobs.upsert_chat_by_key(spark, odd)
     assert len(written) == 1
     assert merged.count() == merged.select("broadcaster_user_id", "message_id").distinct().count() > 0
+
+
+def test_appends_tell_how_many_rows_they_wrote(spark, odd):
+    chat, table = DataFolder(spark, odd).landed_chat, new_location(spark, "t-counted")
+    assert tables.clustered_append(chat, table, schemas.CHAT_TABLE_PARTITIONS) == chat.count()
+    assert tables.clustered_append(chat.filter("false"), table, schemas.CHAT_TABLE_PARTITIONS) == 0
+    assert tables.clustered_append(chat.filter("message_id = 'none'"), table, schemas.CHAT_TABLE_PARTITIONS) == 0
+    assert read_landed(spark, table).count() == chat.count()
+
+
+def test_a_load_counts_the_whole_table_once(spark, odd, monkeypatch):
+    d, table = DataFolder(spark, odd), new_location(spark, "t-once")
+    before, counted = tables.clustered_append(d.landed_chat, table, schemas.CHAT_TABLE_PARTITIONS), []
+    monkeypatch.setattr(tables, "row_count", lambda *a, f=tables.row_count: counted.append(a) or f(*a))
+    reg = wire.SchemaRegistry.from_table(d.schema_subjects)
+    result = batch_load.load_chat_batch(spark, d.topic_log, reg, table, new_location(spark, "t-rej"))
+    assert len(counted) == 1 and result.appended > 0
+    assert result.landed == before + result.appended == read_landed(spark, table).count()
+
+
+def test_many_folders_are_listed_by_few_tasks(spark):
+    table, cores = new_location(spark, "t-folders"), spark.sparkContext.defaultParallelism
+    folders = 4 * cores + 33
+    spark.range(folders).selectExpr("id", "id AS part").repartition(cores).write.partitionBy("part").parquet(table)
+    spark.sparkContext.setJobGroup("t-listing", "")
+    rows = read_landed(spark, table, schemas.T.StructType.fromDDL("id bigint, part bigint"))
+    spark.sparkContext.setJobGroup("t-other", "")
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("t-listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 4 * cores
+    assert rows.count() == folders
