@@ -36,3 +36,17 @@ def test_equal_texts_are_encoded_once(monkeypatch):
     assert seen == [len("one twothree")]
     alone = [encoder.encode(pa.array([text], pa.string()))[0].tolist() for text in texts]
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == alone
+
+
+def test_recurring_pieces_are_learned_once(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    path, learned = os.path.join(FOLDER, "byte_bpe_50k.json"), []
+    encoder, whole = TextEncoder(path), Tokenizer.from_file(path)
+    monkeypatch.setattr(encoder, "_learn", lambda data, keys, *at, learn=encoder._learn: learned.extend(keys) or learn(data, keys, *at))
+    for i in range(30):
+        text = "these words come every time" + "".join(f" once{i}x{k}" for k in range(10))
+        assert encoder.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder._slots) <= 50
+    assert len(learned) == len(set(learned)) > 50
+    text = " ".join(f"many{k}" for k in range(80))
+    assert encoder.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
