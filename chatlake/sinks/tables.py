@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, fu
 
 from chatlake.functions.times import parse_event_time
 from chatlake.session import session_conf
+from chatlake.sinks.partition_files import append_files, mounted_path
 from chatlake.sources.tables import read_landed
 
 # Parquet writer settings of the landed tables: Snappy, dictionaries,
@@ -28,6 +29,13 @@ PARQUET_OPTIONS = {
     "parquet.page.size": str(64 * 1024),
     "parquet.dictionary.page.size": str(2 * 1024 * 1024),
 }
+# The same settings for files that Arrow writes.
+ARROW_OPTIONS = {
+    "compression": "snappy",
+    "use_dictionary": True,
+    "data_page_size": 64 * 1024,
+    "dictionary_pagesize_limit": 2 * 1024 * 1024,
+}
 # Target data file size of the batch table and of the dedup stream table.
 BATCH_TARGET_FILE_BYTES = 512 * 1024 * 1024
 STREAM_TARGET_FILE_BYTES = 32 * 1024 * 1024
@@ -85,10 +93,15 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition
         raise ValueError(f"table {name} exists with other columns: {sorted(existing)}")
 
 
-def append(df: DataFrame, location: str, partition_by: list[str], options: dict[str, str] | None = None) -> None:
-    """Append rows to a partitioned table. A rerun appends them again."""
-    (df.write.mode("append").partitionBy(*partition_by)
-     .options(**(options or PARQUET_OPTIONS)).parquet(location))
+def append(df: DataFrame, location: str, partition_by: list[str], file_rows: int | None = None) -> None:
+    """Append rows to a partitioned table, at most `file_rows` in a file if
+    given. A rerun appends them again."""
+    most = {"file_rows": file_rows} if file_rows else {}
+    if path := mounted_path(df.sparkSession, location):
+        append_files(df, path, partition_by, ARROW_OPTIONS, **most)
+    else:
+        (df.write.mode("append").partitionBy(*partition_by).options(**PARQUET_OPTIONS)
+         .option("maxRecordsPerFile", file_rows or 0).parquet(location))
 
 
 def row_count(spark: SparkSession, location: str, schema: T.StructType) -> int:
@@ -137,7 +150,7 @@ def append_by_name(df: DataFrame, name: str, partition_by: list[str]) -> None:
 def file_stats(spark: SparkSession, location: str, schema: T.StructType, partition_by: list[str]) -> DataFrame:
     """Rows and data files per partition of a table, from the scan's file
     metadata (no listing on the driver)."""
-    return (read_landed(spark, location, schema)
+    return (read_landed(spark, location, schema, partition_by)
             .select(*partition_by, F.col("_metadata.file_path").alias("_file"))
             .groupBy(*partition_by)
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("_file").alias("files")))
@@ -194,7 +207,7 @@ def compact(spark: SparkSession, source: str, target: str, schema: T.StructType,
     Rows are unchanged (repeats kept). The source stays readable throughout;
     callers swap readers to `target` once this returns.
     """
-    rows = read_landed(spark, source, schema)
+    rows = read_landed(spark, source, schema, partition_by)
     clustered_append(rows, target, partition_by, target_file_bytes)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatlake import schemas
@@ -200,3 +202,51 @@ def test_many_folders_are_listed_by_few_tasks(spark):
     stages = [s for job in status.getJobIdsForGroup("t-listing") for s in status.getJobInfo(job).stageIds]
     assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 4 * cores
     assert rows.count() == folders
+
+
+# Made-up values that a folder name has to escape, beside NULL and ordinary ones.
+ODD_VALUES = ["a b+c", "100%", "%41", "é:x/y", "[q]{r}^'\"", "=?#*\\", "tab\tx", "日本 語", "00471", "&;,~!@$()<>|`", None]
+
+
+def test_appended_folders_are_named_and_read_as_sparks_own(spark):
+    rows = spark.createDataFrame([(i, v, "2026-04-06") for i, v in enumerate(ODD_VALUES)], "id int, part string, day string")
+    ours, sparks, by = new_location(spark, "t-ours"), new_location(spark, "t-sparks"), ["part", "day"]
+    tables.append(rows, ours, by)
+    rows.write.partitionBy(*by).parquet(sparks)
+    want = {(i, v, "2026-04-06") for i, v in enumerate(ODD_VALUES)}
+    for table in (ours, sparks):
+        assert {tuple(r) for r in read_landed(spark, table, rows.schema, by).collect()} == want
+        assert {tuple(r) for r in spark.read.schema(rows.schema).parquet(table).collect()} == want
+
+
+def test_appends_start_no_process_for_each_file(spark):
+    """A file that Hadoop creates has a checksum file beside it; one that a task writes itself has none."""
+    table = new_location(spark, "t-plain-files")
+    tables.clustered_append(spark.range(40).selectExpr("id", "CAST(id % 7 AS string) AS part"), table, ["part"])
+    files = [f for _, _, names in os.walk(table.removeprefix("file:")) for f in names]
+    assert len(files) == 7 and all(f.endswith(".parquet") for f in files)
+
+
+def test_files_hold_no_more_rows_than_asked(spark):
+    table, schema = new_location(spark, "t-file-rows"), schemas.T.StructType.fromDDL("id bigint, part string")
+    tables.append(spark.range(0, 25000, 1, 1).selectExpr("id", "IF(id < 11, 'few', 'many') AS part"), table, ["part"], 6000)
+    stats = {r.part: (r.rows, r.files) for r in tables.file_stats(spark, table, schema, ["part"]).collect()}
+    assert stats == {"few": (11, 1), "many": (24989, 5)}
+
+
+def test_a_failed_append_leaves_no_rows(spark):
+    table = new_location(spark, "t-failed")
+    rows = spark.range(100).selectExpr("IF(id = 99, raise_error('made up for the test'), id) AS id", "CAST(id % 3 AS string) AS part")
+    with pytest.raises(Exception, match="made up for the test"):
+        tables.append(rows, table, ["part"])
+    assert os.listdir(table.removeprefix("file:")) == []
+
+
+def test_only_files_of_wanted_partitions_are_read(spark):
+    table, schema = new_location(spark, "t-pruned"), schemas.T.StructType.fromDDL("id bigint, part string")
+    tables.append(spark.range(9).selectExpr("id", "CAST(id AS string) AS part"), table, ["part"])
+    folder = f"{table.removeprefix('file:')}/part=3"
+    for name in os.listdir(folder):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("no Parquet; made up for the test")
+    assert [r.id for r in read_landed(spark, table, schema, ["part"]).where("part = '4'").collect()] == [4]
