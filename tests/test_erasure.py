@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
 
 from chatlake import schemas
 from chatlake.plans import table_jobs
@@ -70,3 +71,14 @@ def test_loads_leave_erased_chatters_out(spark, sf001):
 
 def test_nothing_erased_yet(spark):
     assert erasure.erased_chatters(spark, new_location(spark, "t-none")).count() == 0
+
+
+def test_erasing_opens_the_table_once(spark, monkeypatch):
+    table, opened = new_location(spark, "t-opened"), []
+    columns = "broadcaster_user_id string, event_date string, chatter_user_id string"
+    tables.append(spark.createDataFrame([("1", "2026-04-06", "a"), ("1", None, "b")], columns), table, schemas.CHAT_TABLE_PARTITIONS)
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *at, f=DataFrameReader.parquet: opened.extend(at) or f(self, *at))
+    report = erasure.erase_chatters(spark, table, spark.createDataFrame([("a",)], "chatter_user_id string"),
+                                    new_location(spark, "t-erased"), schema=schemas.T.StructType.fromDDL(columns))
+    assert opened.count(table) == 1
+    assert [(r.chatter_user_id, r.erased_rows) for r in report.collect()] == [("a", 1)]
