@@ -143,8 +143,10 @@ def clustered_append(df: DataFrame, location: str, partition_by: list[str],
 
 def append_by_name(df: DataFrame, name: str, partition_by: list[str]) -> None:
     """Append rows, clustered by partition value, to a catalog table."""
-    with clustered(df.select(*df.sparkSession.table(name).columns), partition_by) as rows:
-        rows.write.insertInto(name)
+    spark = df.sparkSession
+    location = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").select(F.get_json_object("json_metadata", "$.location")).first()[0]
+    clustered_append(df.select(*spark.table(name).columns), location, partition_by)
+    spark.catalog.recoverPartitions(name)
 
 
 def file_stats(spark: SparkSession, location: str, schema: T.StructType, partition_by: list[str]) -> DataFrame:

@@ -250,3 +250,16 @@ def test_only_files_of_wanted_partitions_are_read(spark):
         with open(f"{folder}/{name}", "w") as f:
             f.write("no Parquet; made up for the test")
     assert [r.id for r in read_landed(spark, table, schema, ["part"]).where("part = '4'").collect()] == [4]
+
+
+def test_rows_appended_by_name_are_written_by_the_tasks(spark):
+    location, name = new_location(spark, "t-by-name"), "t_by_name"
+    schema = schemas.T.StructType.fromDDL("id bigint, part string")
+    tables.ensure_table(spark, name, schema, ["part"], location)
+    rows = spark.range(20).selectExpr("id", "IF(id % 3 = 0, NULL, CAST(id % 3 AS string)) AS part")
+    for times in (1, 2):
+        tables.append_by_name(rows, name, ["part"])
+        assert Counter(tuple(r) for r in spark.table(name).collect()) == Counter({tuple(r): times for r in rows.collect()})
+    files = [f for _, _, names in os.walk(location.removeprefix("file:")) for f in names]
+    assert len(files) == 6 and all(f.endswith(".parquet") for f in files)
+    spark.sql(f"DROP TABLE {name}")
