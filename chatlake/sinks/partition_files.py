@@ -112,6 +112,7 @@ def append_files(df: DataFrame, path: str, partition_by: list[str], writer: dict
                 for name in files:
                     with suppress(FileNotFoundError):  # another attempt of this task has moved it
                         os.replace(f"{folder}/{name}", f"{target}/{name}")
+            shutil.rmtree(own, ignore_errors=True)
         yield from ()
 
     ship_package(spark)
