@@ -13,13 +13,14 @@ import uuid
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F, types as T
 
 from chatlake.functions.times import parse_event_time
-from chatlake.session import session_conf
+from chatlake.session import new_location, session_conf
 from chatlake.sinks.partition_files import append_files, mounted_path
-from chatlake.sources.tables import read_landed
+from chatlake.sources.tables import read_landed, stored_partitions
 
 # Parquet writer settings of the landed tables: Snappy, dictionaries,
 # 64 KiB pages, 2 MiB dictionary pages.
@@ -169,6 +170,27 @@ def reload_partitions(df: DataFrame, location: str, partition_by: list[str]) ->
          .partitionBy(*partition_by).options(**PARQUET_OPTIONS).parquet(location))
 
 
+def load_partitions(df: DataFrame, location: str, partition_by: list[str]) -> None:
+    """Replace the partitions `df` has rows for, as `reload_partitions` does, and
+    append those that the table at `location` doesn't have yet.
+
+    An overwrite puts one partition after the other in place. Most of a load's
+    partitions are usually new, and tasks write these side by side. A rerun
+    gives the same table, also after a load that was lost in between.
+    """
+    spark, known = df.sparkSession, new_location(df.sparkSession, "stored-partitions")
+    # Written aside, as Spark would list the whole table again for kept rows that depend on it.
+    stored_partitions(spark, location, df.schema, partition_by).write.parquet(known)
+    stored = spark.read.parquet(known).alias("s")
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in partition_by]
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clustered_append(rows.alias("n").join(stored, same, "left_anti"), location, partition_by)
+        reload_partitions(rows.alias("n").join(stored, same, "left_semi"), location, partition_by)
+    finally:
+        rows.unpersist()
+
+
 def new_version(location_root: str) -> str:
     """A fresh folder for a rewritten table; readers move to it only after
     the write has completed."""

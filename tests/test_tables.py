@@ -263,3 +263,18 @@ def test_rows_appended_by_name_are_written_by_the_tasks(spark):
     files = [f for _, _, names in os.walk(location.removeprefix("file:")) for f in names]
     assert len(files) == 6 and all(f.endswith(".parquet") for f in files)
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_a_reload_overwrites_only_partitions_that_the_table_has(spark, monkeypatch):
+    table, by, schema = new_location(spark, "t-new-parts"), ["part"], schemas.T.StructType.fromDDL("id bigint, part string")
+    rows = spark.createDataFrame([(1, "old"), (2, "a b"), (3, None), (4, "a b")], schema)
+    tables.append(rows, table, by)
+    overwritten = []
+    monkeypatch.setattr(tables, "reload_partitions", lambda df, *a, f=tables.reload_partitions:
+                        overwritten.extend(r.part for r in df.select("part").distinct().collect()) or f(df, *a))
+    new = spark.createDataFrame([(5, "a b"), (6, None), (7, "new"), (8, "new")], schema)
+    tables.load_partitions(new, table, by)
+    assert set(overwritten) == {"a b", None}
+    for _ in range(2):
+        assert Counter(tuple(r) for r in read_landed(spark, table, schema, by).collect()) == Counter([(1, "old"), *map(tuple, new.collect())])
+        tables.load_partitions(new, table, by)
