@@ -125,3 +125,17 @@ def append_files(df: DataFrame, path: str, partition_by: list[str], writer: dict
             spark.createDataFrame(written, "folder string").mapInArrow(publish, "folder string").collect()
     finally:
         shutil.rmtree(staging, ignore_errors=True)
+
+
+def add_folder(df: DataFrame, path: str, name: str, partition_by: list[str], writer: dict, file_rows: int = sys.maxsize) -> None:
+    """Add rows to the table at the mounted `path` as one folder `name`, with their partitions inside.
+
+    Readers see all of the rows or none. A folder that is already there stays as it
+    is, so rows that are written again after a failure are not added twice.
+    """
+    written = f"{path}/_writing-{uuid.uuid4().hex}"
+    append_files(df, written, partition_by, writer, file_rows)
+    if os.path.exists(f"{path}/{name}"):
+        shutil.rmtree(written)
+    else:
+        os.rename(written, f"{path}/{name}")

@@ -16,7 +16,7 @@ from chatlake.functions.times import parse_event_time, processing_time
 from chatlake.operators import wire
 from chatlake.operators.audit import census_measures
 from chatlake.sinks.tables import PARQUET_OPTIONS, STREAM_TARGET_FILE_BYTES
-from chatlake.streaming.runner import changelog_sink, file_sink, table_sink
+from chatlake.streaming.runner import changelog_sink, file_sink, partitioned_sink, table_sink
 
 # 14 fields of a chat record that decide whether two records are copies.
 RECORD_FIELDS = schemas.CHAT_FIELDS + ["timestamp"]
@@ -84,10 +84,10 @@ def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
 def landing_sink(rows: DataFrame, table: str, checkpoint: str, trigger: dict, table_name: str | None = None) -> StreamingQuery:
     """Append rows by (broadcaster, stream) to the folder `table`, or to the catalog table `table_name`."""
     rows = clustered(rows, schemas.CHAT_STREAM_PARTITIONS)
-    options = {**PARQUET_OPTIONS, "maxRecordsPerFile": str(STREAM_ROWS_PER_FILE)}
     if table_name:
+        options = {**PARQUET_OPTIONS, "maxRecordsPerFile": str(STREAM_ROWS_PER_FILE)}
         return table_sink(rows, table_name, checkpoint, trigger, schemas.CHAT_STREAM_PARTITIONS, options)
-    return file_sink(rows, table, checkpoint, trigger, schemas.CHAT_STREAM_PARTITIONS, options)
+    return partitioned_sink(rows, table, checkpoint, trigger, schemas.CHAT_STREAM_PARTITIONS, STREAM_ROWS_PER_FILE)
 
 
 def landing_stream_rows(decoded: DataFrame) -> DataFrame:

@@ -9,9 +9,14 @@ backfills, tests).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from chatlake.sinks.partition_files import add_folder, mounted_path
+from chatlake.sinks.tables import ARROW_OPTIONS, PARQUET_OPTIONS
+
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -32,6 +37,27 @@ def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict,
     return writer.start(path)
 
 
+def partitioned_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, partition_by: list[str],
+                     file_rows: int) -> StreamingQuery:
+    """Append a stream to a table with very many partitions, at most `file_rows` rows in a file.
+
+    On a mounted file system, tasks write the files themselves, and each
+    micro-batch enters the table as one folder `_batch=<id>`: readers see it
+    exactly once, and whole. Other stores get a `file_sink`, and so does a table
+    that one has written before, since readers keep to that sink's log.
+    """
+    folder = mounted_path(df.sparkSession, path)
+    if not folder or os.path.exists(f"{folder}/_spark_metadata"):
+        options = {**PARQUET_OPTIONS, "maxRecordsPerFile": str(file_rows)}
+        return file_sink(df, path, checkpoint, trigger, partition_by, options)
+    os.makedirs(folder, exist_ok=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add_folder(batch, folder, f"_batch={batch_id}", partition_by, ARROW_OPTIONS, file_rows)
+
+    return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def table_sink(df: DataFrame, name: str, checkpoint: str, trigger: dict, partition_by: list[str],
                options: dict[str, str] | None = None) -> StreamingQuery:
     """Append a stream to an existing catalog table of Parquet files.

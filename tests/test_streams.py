@@ -198,3 +198,30 @@ def test_channel_history_versions_chain(spark, sf001):
     assert checked.filter(F.col("_n") != F.col("version")).count() == 0
     assert checked.filter(~F.col("valid_to").eqNullSafe(F.col("_next"))).count() == 0
     assert checked.filter(F.col("valid_to") < F.col("valid_from")).count() == 0
+
+
+def test_a_micro_batch_enters_a_partitioned_table_once_and_whole(spark):
+    import os
+    from chatlake.sinks.partition_files import add_folder
+    from chatlake.streaming.runner import partitioned_sink
+    root, schema = new_location(spark, "t-batches"), schemas.T.StructType.fromDDL("id bigint, part string")
+    table = f"{root}/table"
+    for start in (0, 30):
+        spark.range(start, start + 30).selectExpr("id", "CAST(id % 7 AS string) AS part").write.mode("append").parquet(f"{root}/in")
+        run_to_end(partitioned_sink(spark.readStream.schema(schema).parquet(f"{root}/in"), table, f"{root}/ck", AVAILABLE_NOW, ["part"], 4))
+    # The second micro-batch again, as after a stop between its write and its commit.
+    path = table.removeprefix("file:")
+    add_folder(spark.range(30, 60).selectExpr("id", "CAST(id % 7 AS string) AS part"), path, "_batch=1", ["part"], {})
+    assert sorted(os.listdir(path)) == ["_batch=0", "_batch=1"]
+    assert sorted(r.id for r in read_landed(spark, table, schema, ["part"]).collect()) == list(range(60))
+    files = [f for _, _, names in os.walk(path) for f in names]
+    assert all(f.endswith(".parquet") for f in files)
+
+
+def test_a_table_with_a_commit_log_keeps_it(spark):
+    from chatlake.streaming.runner import file_sink, partitioned_sink
+    root, schema = new_location(spark, "t-log"), schemas.T.StructType.fromDDL("id bigint, part string")
+    for sink, more in ((file_sink, (["part"],)), (partitioned_sink, (["part"], 100))):
+        spark.range(10).selectExpr("id", "CAST(id % 3 AS string) AS part").write.mode("append").parquet(f"{root}/in")
+        run_to_end(sink(spark.readStream.schema(schema).parquet(f"{root}/in"), f"{root}/table", f"{root}/ck", AVAILABLE_NOW, *more))
+    assert read_landed(spark, f"{root}/table", schema, ["part"]).count() == 20
