@@ -169,8 +169,7 @@ def append_stream(spark: SparkSession, data_dir: str, trigger: dict | None = Non
                              jobs.write_block(F.col("_metadata.row_index"), F.col("_metadata.file_path")))
     trig = trigger or AVAILABLE_NOW
     qs = [
-        file_sink(jobs.clustered(rows, schemas.CHAT_STREAM_PARTITIONS), f"{root}/table",
-                  f"{root}/checkpoint/table", trig, schemas.CHAT_STREAM_PARTITIONS, tables.PARQUET_OPTIONS),
+        jobs.landing_sink(rows, f"{root}/table", f"{root}/checkpoint/table", trig),
         file_sink(split.rejects, f"{root}/rejects", f"{root}/checkpoint/rejects", trig),
     ]
     run_to_end(*qs)
